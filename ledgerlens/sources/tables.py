@@ -16,6 +16,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> str:
+    """A file-stream source path for one table.
+
+    A table stored as a single file is given as a one-file pattern, since a
+    file stream source reads folders or patterns; a folder is used as is.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
     """Select the declared columns in declared order, cast to declared types.
 
