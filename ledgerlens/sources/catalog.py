@@ -33,6 +33,6 @@ def spark_catalog_columns(spark: SparkSession, database: str) -> DataFrame:
     for table in spark.catalog.listTables(database):
         if table.tableType == "TEMPORARY":
             continue
-        for pos, col in enumerate(spark.catalog.listColumns(table.name, database), start=1):
+        for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table.name}"), start=1):
             rows.append((database, table.name, col.name, pos, col.dataType, col.nullable, col.description))
     return spark.createDataFrame(rows, CATALOG_LISTING)
