@@ -244,3 +244,189 @@ def generate_sql(prompts: DataFrame, generator: Callable[[pd.Series], pd.Series]
                                 "sql": generator(b["prompt"]).astype(object)})
 
     return prompts.select("question_id", "prompt").mapInPandas(run, "question_id long, sql string")
+
+
+def _unit(col: str) -> F.Column:
+    arr = F.transform(F.col(col), lambda x: x.cast("double"))
+    norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda s, x: s + x * x))
+    return F.transform(arr, lambda x: x / norm)
+
+
+def _ivf_scorer(filed: pd.DataFrame, centers: np.ndarray, probes: int, k: int, dim: int):
+    """Per-partition function: score questions against the items of their nearest cells."""
+    cells = {}
+    for (cell, kind), grp in filed.sort_values("item_id").groupby(["cell", "kind"], sort=True):
+        mat = np.vstack(grp["v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+        cells.setdefault(int(cell), []).append((kind, grp["item_id"].to_numpy(), mat))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def round6(x):
+            # six places, halves away from zero
+            return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
+
+        for batch in batches:
+            out = []
+            for qid, v in zip(batch["question_id"].to_numpy(), batch["embedding"]):
+                if v is None or len(v) != dim:
+                    continue
+                q = np.asarray(v, dtype=np.float64)
+                norm = np.linalg.norm(q)
+                if norm == 0:
+                    continue
+                q = q / norm
+                by_kind: dict[str, list] = {}
+                for cell in np.argsort(-(centers @ q), kind="stable")[:probes]:
+                    for kind, ids, mat in cells.get(int(cell), ()):
+                        by_kind.setdefault(kind, []).append((ids, round6(mat @ q)))
+                for kind, parts in sorted(by_kind.items()):
+                    ids = np.concatenate([p[0] for p in parts])
+                    s = np.concatenate([p[1] for p in parts])
+                    order = np.lexsort((ids, -s))[:k]
+                    for r, j in enumerate(order, start=1):
+                        out.append((int(qid), kind, ids[j], float(s[j]), r))
+            yield pd.DataFrame(out, columns=["question_id", "kind", "item_id", "score", "rank"])
+    return score
+
+
+def approx_retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10, dim: int = 64,
+                              cells: int | None = None, probes: int | None = None,
+                              target_recall: float = 0.95, calibration_questions: int = 300,
+                              max_broadcast_items: int = 500_000, seed: int = 7) -> DataFrame:
+    """Top-k items per question and kind from an inverted-file nearest-neighbour search.
+
+    Candidate vectors are clustered into ``cells`` groups with Spark ML's
+    k-means (cosine distance). Each question visits its ``probes`` nearest
+    cells and scores only the items filed there, exactly, so the work per
+    question is a fraction probes / cells of the exact search. Every hit is a
+    real candidate with its exact score, ranked by score, then item id.
+
+    Without ``probes``, the number of cells to visit is calibrated: a random
+    sample of about ``calibration_questions`` questions is searched exactly,
+    and the smallest probe count whose recall on that sample reaches
+    ``target_recall`` is used for all questions. Vectors with clear cluster
+    structure need few probes; unstructured vectors need most cells.
+
+    The filed index is shipped to executors when its size passes the
+    ``max_broadcast_items`` check; a larger index is searched with a join of
+    questions to the items of their probed cells instead.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = questions.sparkSession
+    cands = _candidates(knowledge, dim).select("item_id", "kind", _unit("embedding").alias("v"))
+    n = cands.count()
+    if n == 0:
+        return spark.createDataFrame([], HITS_SCHEMA).withColumn("content", F.lit(None).cast("string"))
+    cells = min(cells or max(1, int(round(n ** 0.5))), n)
+    feats = cands.withColumn("features", array_to_vector("v"))
+    model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=10).fit(feats)
+    filed = model.transform(feats).select("item_id", "kind", "v", F.col("prediction").alias("cell"))
+    filed = filed.checkpoint(eager=True)
+    centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
+    qvec = embed_text(questions.select("question_id", "question"), dim=dim)
+    local = filed.toPandas() if n <= max_broadcast_items else None
+
+    def search(qv: DataFrame, nearest: int) -> DataFrame:
+        if local is not None:
+            return qv.mapInPandas(_ivf_scorer(local, centers, nearest, k, dim), HITS_SCHEMA)
+
+        @F.pandas_udf(T.ArrayType(T.IntegerType()))
+        def nearest_cells(vectors: pd.Series) -> pd.Series:
+            return pd.Series([np.argsort(-(centers @ np.asarray(v, dtype=np.float64)), kind="stable")[:nearest]
+                              .astype(int).tolist() for v in vectors])
+
+        unit_q = (qv.where(F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0))
+                  .select("question_id", _unit("embedding").alias("q")))
+        probed = unit_q.select("question_id", "q", F.explode(nearest_cells("q")).alias("cell"))
+        scored = (probed.join(filed, "cell")
+                  .select("question_id", "kind", "item_id",
+                          F.round(F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0.0),
+                                              lambda s, x: s + x), 6).alias("score")))
+        w = Window.partitionBy("question_id", "kind").orderBy(F.desc("score"), "item_id")
+        return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+                .withColumn("rank", F.col("rank").cast("int")))
+
+    if probes is None:
+        total = questions.count()
+        fraction = min(1.0, calibration_questions / max(total, 1))
+        sample_q = questions.sample(fraction=fraction, seed=seed).select("question_id", "question").persist()
+        truth = retrieve_knowledge(sample_q, knowledge, k=k, dim=dim,
+                                   max_broadcast_items=max_broadcast_items).persist()
+        sample_v = qvec.join(sample_q.select("question_id"), "question_id", "left_semi").persist()
+        # Recall can only grow with more probes: binary search the levels.
+        levels = sorted({max(1, -(-cells * i // 8)) for i in range(1, 9)})
+        lo, hi = 0, len(levels) - 1
+        while lo < hi:
+            mid = (lo + hi) // 2
+            if recall_at_k(truth, search(sample_v, levels[mid])) >= target_recall:
+                hi = mid
+            else:
+                lo = mid + 1
+        probes = levels[lo]
+        for df in (sample_q, truth, sample_v):
+            df.unpersist()
+    hits = search(qvec, min(probes, cells))
+    return (hits.join(knowledge.select("item_id", "content"), "item_id")
+            .select("question_id", "kind", "item_id", "score", "rank", "content"))
+
+
+def recall_at_k(exact: DataFrame, approx: DataFrame) -> float:
+    """Mean share of each (question, kind)'s exact top-k items that the approximate result returns."""
+    e = exact.select("question_id", "kind", "item_id")
+    found = e.join(approx.select("question_id", "kind", "item_id"), ["question_id", "kind", "item_id"], "left_semi")
+    per_q = (e.groupBy("question_id").agg(F.count(F.lit(1)).alias("n"))
+             .join(found.groupBy("question_id").agg(F.count(F.lit(1)).alias("f")), "question_id", "left"))
+    return float(per_q.select(F.avg(F.coalesce(F.col("f"), F.lit(0)) / F.col("n"))).first()[0] or 1.0)
+
+
+def train_text_encoder(texts: DataFrame, column: str = "question", dim: int = 64, seed: int = 7):
+    """Fit a word2vec text encoder (Spark ML) on the tokens of a text column.
+
+    Training is distributed by Spark ML; the fitted model maps a token list to
+    the mean of its word vectors.
+    """
+    from pyspark.ml.feature import Word2Vec
+
+    from ledgerlens.functions.text import tokens
+    docs = texts.select(tokens(F.col(column)).alias("tokens")).where(F.size("tokens") > 0)
+    return Word2Vec(vectorSize=dim, minCount=1, seed=seed, inputCol="tokens", outputCol="vec",
+                    maxIter=2).fit(docs)
+
+
+def embed_with_encoder(df: DataFrame, encoder, column: str = "question", key: str = "question_id") -> DataFrame:
+    """``key`` and a unit-length vector from a fitted Spark ML text encoder.
+
+    ``encoder`` is a model such as ``train_text_encoder``'s, reading a
+    ``tokens`` column and writing ``vec``. NULL text gives NULL; text without
+    known tokens gives zeros.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from ledgerlens.functions.text import tokens
+    toks = df.select(key, F.col(column).alias("_text"),
+                     F.coalesce(tokens(F.col(column)), F.array().cast("array<string>")).alias("tokens"))
+    vecs = encoder.transform(toks).select(key, "_text", vector_to_array("vec").alias("v"))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    unit = F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float"))
+    return vecs.select(key, F.when(F.col("_text").isNotNull(), unit).alias("embedding"))
+
+
+def context_sql_baseline() -> Callable[[pd.Series], pd.Series]:
+    """A model-free baseline generator: the first SQL query found in each prompt's context.
+
+    Useful to run and evaluate the generation path without a language model;
+    a real deployment passes its own model to ``generate_sql``. The returned
+    function is self-contained, so it ships to executors by value.
+    """
+    def generate(prompts: pd.Series) -> pd.Series:
+        import re
+        pattern = re.compile(r"(?ims)^\s*((?:SELECT|WITH)\b.*?)(?:\n\n|\Z)")
+        out = []
+        for p in prompts:
+            ctx = p.split("Context:\n", 1)[1] if p and "Context:\n" in p else ""
+            m = pattern.search(ctx)
+            out.append(m.group(1).strip() if m else None)
+        return pd.Series(out, dtype=object)
+
+    return generate

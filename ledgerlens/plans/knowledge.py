@@ -122,3 +122,26 @@ def question_to_sql(spark, tables_dir, output: str | None = None, generator=None
                    .withColumn("score", F.lit(None).cast("double")))
     answers.write.mode("overwrite").parquet(f"{root}/answers")
     return spark.read.parquet(f"{root}/answers")
+
+
+def approx_retrieve_knowledge(spark, tables_dir):
+    return K.approx_retrieve_knowledge(_t(spark, tables_dir, "questions"), _t(spark, tables_dir, "knowledge"),
+                                       k=10, dim=DIM)
+
+
+def embed_with_encoder(spark, tables_dir):
+    """Embed questions with a word2vec encoder trained on the worked examples' questions."""
+    encoder = K.train_text_encoder(_t(spark, tables_dir, "examples"), "question", dim=DIM)
+    return K.embed_with_encoder(_t(spark, tables_dir, "questions"), encoder, "question", "question_id")
+
+
+def generate_sql_with_model(spark, tables_dir, generator=None):
+    """SQL per question from a supplied generator given the built prompts.
+
+    Without a generator, the model-free baseline copies the first SQL query
+    of each prompt's context.
+    """
+    questions = _t(spark, tables_dir, "questions")
+    hits = K.retrieve_knowledge(questions, _t(spark, tables_dir, "knowledge"), k=10, dim=DIM)
+    prompts = K.build_prompts(questions, hits, budget=4096)
+    return K.generate_sql(prompts, generator or K.context_sql_baseline())

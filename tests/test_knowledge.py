@@ -179,3 +179,52 @@ def test_answer_threshold(spark):
         "question_id long, kind string, item_id string, score double, rank int, content string")
     got = {r.question_id: (r.sql, r.score) for r in K.answer_questions(q, hits, 0.6).collect()}
     assert got == {1: ("SELECT 1", 0.7), 2: (None, 0.5), 3: (None, None)}
+
+
+def test_approx_retrieve_recall_and_exact_scores(spark, sf):
+    questions = read_table(spark, sf, "questions")
+    knowledge = read_table(spark, sf, "knowledge")
+    exact = K.retrieve_knowledge(questions, knowledge, k=10).persist()
+    approx = K.approx_retrieve_knowledge(questions, knowledge, k=10).persist()
+    assert K.recall_at_k(exact, approx) >= 0.9
+    # every hit is a real candidate with its exact score, ranked 1..n without gaps
+    brute = {(r.question_id, r.item_id): r.score for r in
+             K.retrieve_knowledge(questions, knowledge, k=10_000).select("question_id", "item_id", "score").collect()}
+    rows = approx.collect()
+    for r in rows:
+        assert brute[(r.question_id, r.item_id)] == pytest.approx(r.score, abs=1e-9)
+    by_group = {}
+    for r in rows:
+        by_group.setdefault((r.question_id, r.kind), []).append((r.rank, -r.score, r.item_id))
+    for ranks in by_group.values():
+        ranks.sort()
+        assert [x[0] for x in ranks] == list(range(1, len(ranks) + 1))
+        assert [x[1:] for x in ranks] == sorted(x[1:] for x in ranks)
+        assert len(ranks) <= 10
+
+
+def test_trained_encoder_properties(spark, sf):
+    encoder = K.train_text_encoder(read_table(spark, sf, "examples"), "question", dim=16)
+    # made-up questions for the test: a repeat in other case, no tokens, NULL
+    q = spark.createDataFrame([(1, "total sales by month"), (2, "TOTAL SALES BY MONTH"), (3, "?!"), (4, None)],
+                              "question_id long, question string")
+    got = {r.question_id: r.embedding for r in K.embed_with_encoder(q, encoder).collect()}
+    assert got[1] == got[2] and len(got[1]) == 16
+    assert abs(sum(x * x for x in got[1]) - 1) < 1e-5
+    assert sum(abs(x) for x in got[3]) == 0
+    assert got[4] is None
+
+
+def test_generator_gets_prompts_and_sql_is_text(spark):
+    # made-up prompts for the test
+    prompts = spark.createDataFrame(
+        [(1, "Question: a\n\nContext:\nCREATE TABLE t (a int)\n\nSELECT a FROM t"), (2, "Question: b")],
+        "question_id long, prompt string")
+    got = {r.question_id: r.sql for r in K.generate_sql(prompts, K.context_sql_baseline()).collect()}
+    assert got == {1: "SELECT a FROM t", 2: None}
+
+    def upper_model(p):
+        return p.str.upper()
+
+    got = {r.question_id: r.sql for r in K.generate_sql(prompts, upper_model).collect()}
+    assert got[2] == "QUESTION: B"
