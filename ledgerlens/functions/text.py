@@ -9,15 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing Unicode white space, line breaks included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # A token is a maximal run of Unicode letters and decimal digits.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def trim_text(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; case and inner text are kept."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column) -> Column:

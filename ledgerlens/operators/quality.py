@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.feed_text import FEED_PARSERS, type_error
+from ledgerlens.functions.feed_text import FEED_VALUES, clean_prefix, type_error, with_cleaned
 from ledgerlens.sources.schemas import (FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, TEXT_LENGTHS,
                                         UNIQUE_COLUMNS)
 
@@ -66,11 +66,12 @@ def _length_rules(table: str) -> list:
     return [(f"length({c}, {n})", F.length(c) > n, F.col(c)) for c, n in TEXT_LENGTHS.get(table, {}).items()]
 
 
-FEED_TYPED_COLUMNS = tuple(FEED_PARSERS)
+FEED_TYPED_COLUMNS = tuple(FEED_VALUES)
 
 
 def _feed_type_rules() -> list:
-    return [(f"type({c})", type_error(c), F.col(c)) for c in FEED_TYPED_COLUMNS]
+    """Feed type rules; they read the cleaned text that ``with_cleaned`` adds."""
+    return [(f"type({c})", type_error(c, clean_prefix(c)), F.col(c)) for c in FEED_TYPED_COLUMNS]
 
 
 def null_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -89,7 +90,8 @@ def type_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Text over its declared length, and feed fields that do not parse as their type."""
     parts = [row_rules(tables[t], t, PRIMARY_KEYS[t], _length_rules(t)) for t in TEXT_LENGTHS if t in tables]
     if "purchase_feed" in tables:
-        parts.append(row_rules(tables["purchase_feed"], "purchase_feed", "feed_offset", _feed_type_rules()))
+        parts.append(row_rules(with_cleaned(tables["purchase_feed"]), "purchase_feed", "feed_offset",
+                               _feed_type_rules()))
     return _union(parts, tables)
 
 
@@ -158,6 +160,7 @@ def validate_sales_tables(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in tables.items():
         if table == "purchase_feed":
+            df = with_cleaned(df)
             rules = _feed_type_rules()
             key = "feed_offset"
         else:

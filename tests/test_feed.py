@@ -166,3 +166,26 @@ def test_feed_text_forms(spark):
     assert tuple(got[2]) == (None, None, None, None)
     assert tuple(got[3]) == (None, -1, decimal.Decimal("-5.00"), None)
     assert tuple(got[4]) == (None, None, None, dt.datetime(2024, 12, 1, 10))
+
+
+def test_type_violations_match_python(spark, sf):
+    from ledgerlens.operators import quality as Q
+    names = ("sellers", "customers", "products", "purchase_feed")
+    tables = {t: read_table(spark, sf, t) for t in names}
+    got = sorted(tuple(r) for r in Q.type_violations(tables).collect())
+    exp = set()
+    limits = {"sellers": (("seller_id", "name", 100), ("seller_id", "email", 100)),
+              "customers": (("customer_id", "name", 100), ("customer_id", "email", 100), ("customer_id", "phone", 20)),
+              "products": (("product_id", "name", 100),)}
+    for table, rules in limits.items():
+        for r in tables[table].collect():
+            for key, col, n in rules:
+                v = r[col]
+                if v is not None and len(v) > n:
+                    exp.add((table, f"length({col}, {n})", str(r[key]), v))
+    for r in tables["purchase_feed"].collect():
+        for col, parse in PARSERS.items():
+            v = r[col]
+            if clean(v) is not None and parse(v) is None:
+                exp.add(("purchase_feed", f"type({col})", str(r.feed_offset), v))
+    assert got == sorted(exp)
