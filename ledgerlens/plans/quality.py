@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import quality as Q
@@ -39,8 +40,20 @@ def apply_defaults(spark, tables_dir):
 
 
 def validate_sales_tables(spark, tables_dir, output: str | None = None):
-    """Write the combined quality report as a Parquet table and return it, read back."""
-    report = Q.validate_sales_tables(_tables(spark, tables_dir, SALES_TABLES + ("purchase_feed",)))
-    output = output or f"{job_folder(spark, 'validate_sales_tables')}/report"
-    report.write.mode("overwrite").parquet(output)
+    """Write the combined quality report as a Parquet table and return it, read back.
+
+    Each table is read from storage once: its rows are kept (memory, then
+    executor disk) while the row rules, key counts and foreign-key checks run,
+    and released when the report is written. A lost executor's share is
+    re-read from the source.
+    """
+    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
+              for name, df in _tables(spark, tables_dir, SALES_TABLES + ("purchase_feed",)).items()}
+    try:
+        report = Q.validate_sales_tables(tables)
+        output = output or f"{job_folder(spark, 'validate_sales_tables')}/report"
+        report.write.mode("overwrite").parquet(output)
+    finally:
+        for df in tables.values():
+            df.unpersist()
     return spark.read.parquet(output)
