@@ -61,11 +61,15 @@ def load_table(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> dic
                 .drop(f"_has_{column}"))
     rows = rows.withColumn("rules", F.filter("rules", lambda r: r.isNotNull()))
     for column in UNIQUE_COLUMNS.get(table, ()):
+        # The smallest clean id per value keeps it: a grouped minimum joined
+        # back, which combines map-side even when one value is very common.
         clean_now = F.size("rules") == 0
-        first = F.min(F.when(clean_now, F.col(key))).over(Window.partitionBy(column))
-        rows = rows.withColumn("rules", F.when(
-            clean_now & F.col(column).isNotNull() & (F.col(key) != first),
-            F.array(F.lit(f"unique({column})"))).otherwise(F.col("rules")))
+        owners = (rows.where(clean_now & F.col(column).isNotNull())
+                  .groupBy(column).agg(F.min(key).alias("_owner")))
+        rows = (rows.join(owners, column, "left")
+                .withColumn("rules", F.when(clean_now & F.col("_owner").isNotNull() & (F.col(key) != F.col("_owner")),
+                                            F.array(F.lit(f"unique({column})"))).otherwise(F.col("rules")))
+                .drop("_owner"))
     clean = rows.where(F.size("rules") == 0)
     quarantine = rows.where(F.size("rules") > 0)
     conflict = F.array_contains("rules", f"primary_key({key})")
