@@ -117,8 +117,12 @@ def _candidates(knowledge: DataFrame, dim: int) -> DataFrame:
             .select("item_id", "kind", "embedding"))
 
 
-def _top_k_scorer(items: pd.DataFrame, k: int, dim: int):
-    """Build a per-partition function scoring question vectors against ``items``."""
+def _top_k_scorer(items: pd.DataFrame, k: int, dim: int, sort_limit: int = 50_000):
+    """Build a per-partition function scoring question vectors against ``items``.
+
+    Rows of up to ``sort_limit`` items are ranked with one stable sort; wider
+    rows are first cut down to the items reaching the k-th score.
+    """
     by_kind = []
     for kind, grp in items.sort_values("item_id").groupby("kind", sort=True):
         mat = np.vstack(grp["embedding"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
@@ -130,28 +134,48 @@ def _top_k_scorer(items: pd.DataFrame, k: int, dim: int):
             # six places, halves away from zero
             return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
 
+        def top(scores: np.ndarray, take: int) -> np.ndarray:
+            # Column order is item-id order, so a stable sort on -score breaks
+            # ties by item id. Wide rows are cut down with a partition first,
+            # keeping every item tied with the k-th score.
+            if scores.shape[1] <= sort_limit:
+                return np.argsort(-scores, axis=1, kind="stable")[:, :take]
+            rows = []
+            for s in scores:
+                thr = s[np.argpartition(-s, take - 1)[:take]].min()
+                cand = np.nonzero(s >= thr)[0]
+                rows.append(cand[np.lexsort((cand, -s[cand]))][:take])
+            return np.vstack(rows)
+
         for batch in batches:
-            out = []
-            vecs = [np.asarray(v, dtype=np.float64) if v is not None else None for v in batch["embedding"]]
-            for qid, q in zip(batch["question_id"].to_numpy(), vecs):
-                if q is None or len(q) != dim:
-                    continue
-                norm = np.linalg.norm(q)
-                if norm == 0:
-                    continue
-                q = q / norm
+            keep = [(qid, v) for qid, v in zip(batch["question_id"].to_numpy(), batch["embedding"])
+                    if v is not None and len(v) == dim]
+            frames = []
+            if keep:
+                qids = np.array([q for q, _ in keep], dtype=np.int64)
+                mat_q = np.vstack([np.asarray(v, dtype=np.float64) for _, v in keep])
+                norms = np.linalg.norm(mat_q, axis=1)
+                qids, mat_q = qids[norms > 0], mat_q[norms > 0] / norms[norms > 0, None]
                 for kind, ids, mat in by_kind:
-                    s = round6(mat @ q)
-                    take = min(k, len(s))
-                    if take < len(s):
-                        thr = s[np.argpartition(-s, take - 1)[:take]].min()
-                        cand = np.nonzero(s >= thr)[0]
-                    else:
-                        cand = np.arange(len(s))
-                    order = cand[np.lexsort((cand, -s[cand]))][:take]
-                    for r, j in enumerate(order, start=1):
-                        out.append((int(qid), kind, ids[j], float(s[j]), r))
-            yield pd.DataFrame(out, columns=["question_id", "kind", "item_id", "score", "rank"])
+                    take = min(k, len(ids))
+                    step = max(1, 4_000_000 // len(ids))
+                    for lo in range(0, len(qids), step):
+                        scores = round6(mat_q[lo:lo + step] @ mat.T)
+                        order = top(scores, take)
+                        picked = np.take_along_axis(scores, order, axis=1)
+                        n_rows = order.shape[0]
+                        frames.append(pd.DataFrame({
+                            "question_id": np.repeat(qids[lo:lo + step], take),
+                            "kind": kind,
+                            "item_id": ids[order.ravel()],
+                            "score": picked.ravel(),
+                            "rank": np.tile(np.arange(1, take + 1, dtype=np.int32), n_rows)}))
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+            else:
+                yield pd.DataFrame({"question_id": pd.Series(dtype="int64"), "kind": pd.Series(dtype=object),
+                                    "item_id": pd.Series(dtype=object), "score": pd.Series(dtype="float64"),
+                                    "rank": pd.Series(dtype="int32")})
     return score
 
 

@@ -228,3 +228,20 @@ def test_generator_gets_prompts_and_sql_is_text(spark):
 
     got = {r.question_id: r.sql for r in K.generate_sql(prompts, upper_model).collect()}
     assert got[2] == "QUESTION: B"
+
+
+def test_wide_rows_rank_like_a_full_sort():
+    import pandas as pd
+    rng = np.random.default_rng(3)
+    # made-up vectors for the test, with exact duplicates to force ties
+    vecs = rng.normal(size=(40, 8))
+    vecs[10] = vecs[3]
+    vecs[20] = vecs[3]
+    items = pd.DataFrame({"item_id": [f"i{j:03d}" for j in range(40)], "kind": ["ddl"] * 25 + ["example"] * 15,
+                          "embedding": [list(v) for v in vecs]})
+    batch = pd.DataFrame({"question_id": [1, 2, 3], "embedding": [list(vecs[3]), list(rng.normal(size=8)), None]})
+    full = next(K._top_k_scorer(items, 5, 8)(iter([batch])))
+    wide = next(K._top_k_scorer(items, 5, 8, sort_limit=1)(iter([batch])))
+    assert full.to_dict("records") == wide.to_dict("records")
+    top = full[(full.question_id == 1) & (full.kind == "ddl")]
+    assert list(top.item_id[:3]) == ["i003", "i010", "i020"]
