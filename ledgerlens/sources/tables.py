@@ -56,9 +56,11 @@ def read_table(spark: SparkSession, source: str, name: str, *,
     """Read one table into its declared schema.
 
     ``source`` is either a folder of Parquet tables (``<source>/<name>.parquet``)
-    or a JDBC URL. For JDBC the read can be split into ``num_partitions`` ranges
-    of the numeric ``split_column``; every range becomes one task, and the union
-    of the ranges is the whole table. Parquet is split by Spark itself.
+    or a JDBC URL. The read can be split into ``num_partitions`` ranges of the
+    numeric ``split_column``: for JDBC every range is one query and one task
+    (rows outside the bounds go to the first and last range), for Parquet the
+    rows are range-partitioned on the column after the scan. Either way the
+    union of the ranges is the whole table.
     """
     schema = schema or SCHEMAS[name]
     if source.startswith("jdbc:"):
@@ -73,6 +75,8 @@ def read_table(spark: SparkSession, source: str, name: str, *,
             df = spark.read.jdbc(source, name, properties=props)
     else:
         df = spark.read.parquet(table_path(source, name))
+        if split_column is not None and num_partitions:
+            df = df.repartitionByRange(num_partitions, split_column)
     return conform(df, schema, name)
 
 

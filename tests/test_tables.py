@@ -132,3 +132,11 @@ def test_load_sales_tables_counts_and_rules(spark, scratch):
     again = {r.table_name: tuple(r)[1:] for r in load_sales_tables(spark, _fixture(spark), out).collect()}
     assert again == counts
     assert spark.read.parquet(f"{out}/purchases").count() == 1
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 17])
+def test_split_read_returns_the_same_rows(spark, sf, ranges):
+    whole = sorted(map(tuple, read_table(spark, sf, "purchases").collect()), key=repr)
+    split = read_table(spark, sf, "purchases", split_column="purchase_id", num_partitions=ranges)
+    assert split.rdd.getNumPartitions() <= ranges
+    assert sorted(map(tuple, split.collect()), key=repr) == whole
