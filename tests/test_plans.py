@@ -64,3 +64,17 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, sf, name):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
         spark.conf.set("spark.sql.session.timeZone", old_tz)
     assert base == other
+
+
+def test_purchases_bucketed_by_id_skip_the_deduplication_shuffle(spark, sf, scratch):
+    import tempfile
+
+    from ledgerlens.operators import sales
+    from ledgerlens.sources.tables import read_table
+    from ledgerlens.sources.writes import write_bucketed
+    plain = read_table(spark, sf, "purchases")
+    bucketed = write_bucketed(plain, "purchases_by_id", "purchase_id", 4, tempfile.mkdtemp(dir=scratch))
+    assert "hashpartitioning(purchase_id" in _plan(sales.monthly_sales(plain))
+    assert "hashpartitioning(purchase_id" not in _plan(sales.monthly_sales(bucketed))
+    assert sorted(map(tuple, sales.monthly_sales(bucketed).collect())) == \
+        sorted(map(tuple, sales.monthly_sales(plain).collect()))
