@@ -6,6 +6,7 @@ is written under a folder named by its batch id, so a batch replayed after a
 stop overwrites its own output instead of applying anything twice:
 
 * ``ids/epoch=N``        new ids given to records without a purchase id
+* ``last_id/epoch=N``    the largest id given out so far (one row)
 * ``changes/epoch=N``    the accepted records of the batch (latest per id)
 * ``quarantine/epoch=N`` rejected records with their rules
 
@@ -40,22 +41,31 @@ def apply_feed_batch(batch: DataFrame, epoch_id: int, state_dir: str, after: int
     known = _read_epochs(spark, f"{state_dir}/ids", "record struct<customer_id:string,product_id:string,"
                          "seller_id:string,quantity:string,amount:string,purchased_at:string,status:string,"
                          "payment_method:string>, new_id long, epoch int", before=epoch_id)
-    known = known.select("record", "new_id").persist()
-    next_id = after + known.count() + 1
+    known = known.select("record", "new_id")
+    last = _read_epochs(spark, f"{state_dir}/last_id", "last_id long, epoch int", before=epoch_id)
+    top = last.orderBy(F.desc("epoch")).select("last_id").first()
+    next_id = (top.last_id if top is not None else after) + 1
     missing = batch.where(F.col("purchase_id").isNull())
     records = (missing.groupBy(FD._record_key())
                .agg(F.min("received_at").alias("first_received"), F.min("feed_offset").alias("first_offset")))
-    fresh = records.join(known.select("record"), "record", "left_anti")
+    # Only the state rows of this batch's records are read into the join:
+    # the batch's keys are the small side and are broadcast to the state scan.
+    seen = known.join(records.select("record"), "record", "left_semi").persist()
+    fresh = records.join(seen.select("record"), "record", "left_anti")
     numbered = FD.number_in_order(fresh, ["first_received", "first_offset"], next_id)
     numbered.select("record", "new_id").write.mode("overwrite").parquet(f"{state_dir}/ids/epoch={epoch_id}")
-    all_ids = known.unionByName(spark.read.parquet(f"{state_dir}/ids/epoch={epoch_id}"))
+    fresh_ids = spark.read.parquet(f"{state_dir}/ids/epoch={epoch_id}")
+    issued = fresh_ids.agg(F.max("new_id")).first()[0]
+    spark.createDataFrame([(issued if issued is not None else next_id - 1,)], "last_id long").write.mode(
+        "overwrite").parquet(f"{state_dir}/last_id/epoch={epoch_id}")
+    all_ids = seen.unionByName(fresh_ids)
     assigned = (missing.select("feed_offset", FD._record_key()).join(all_ids, "record")
                 .select("feed_offset", F.col("new_id").alias("purchase_id")))
     ids = batch.where(F.col("purchase_id").isNotNull()).select("feed_offset", "purchase_id").unionByName(assigned)
     parsed = FD.parsed_feed(batch, ids)
     FD.latest_accepted(parsed).write.mode("overwrite").parquet(f"{state_dir}/changes/epoch={epoch_id}")
     FD.quarantined(parsed).write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch_id}")
-    known.unpersist()
+    seen.unpersist()
     batch.unpersist()
 
 
