@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +38,9 @@ def load_table(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> dic
     """Split one raw table into clean rows and quarantined rows.
 
     Returns ``clean`` (declared columns, one row per id), ``quarantine``
-    (declared columns, ``copies`` and ``rules``) and ``repeated`` (one row
-    per distinct row: its extra exact copies).
+    (declared columns, ``copies`` and ``rules``), ``counts`` (one row) and
+    ``rows``, the checked rows all three derive from. ``rows`` is persisted
+    so the three outputs evaluate the checks once; unpersist it when done.
     """
     key = PRIMARY_KEYS[table]
     if table == "sellers":
@@ -70,6 +72,7 @@ def load_table(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> dic
                 .withColumn("rules", F.when(clean_now & F.col("_owner").isNotNull() & (F.col(key) != F.col("_owner")),
                                             F.array(F.lit(f"unique({column})"))).otherwise(F.col("rules")))
                 .drop("_owner"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     clean = rows.where(F.size("rules") == 0)
     quarantine = rows.where(F.size("rules") > 0)
     conflict = F.array_contains("rules", f"primary_key({key})")
@@ -79,7 +82,7 @@ def load_table(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> dic
         F.sum(F.when(F.size("rules") > 0, F.when(conflict, F.col("copies")).otherwise(1)).otherwise(0))
         .alias("rows_quarantined"),
         F.sum(F.when(conflict, 0).otherwise(F.col("copies") - 1)).alias("rows_repeated"))
-    return {"clean": clean.select(*cols), "quarantine": quarantine.select(*cols, "copies", "rules"),
+    return {"rows": rows, "clean": clean.select(*cols), "quarantine": quarantine.select(*cols, "copies", "rules"),
             "counts": counts.select(F.lit(table).alias("table_name"), *[F.col(c).cast("bigint") for c in
                                                                         ("rows_read", "rows_written",
                                                                          "rows_quarantined", "rows_repeated")])}
@@ -88,8 +91,8 @@ def load_table(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> dic
 def load_sales_tables(spark: SparkSession, raw: dict[str, DataFrame], output: str) -> DataFrame:
     """Load the four tables under ``output`` and return the per-table counts.
 
-    Writes ``<output>/<table>`` (clean, typed) and ``<output>/quarantine/<table>``;
-    a rerun replaces both. Returns table_name, rows_read, rows_written,
+    Writes ``<output>/<table>`` (clean, typed), ``<output>/quarantine/<table>``
+    and the counts (``<output>/load_report``); a rerun replaces them. Returns table_name, rows_read, rows_written,
     rows_quarantined, rows_repeated.
     """
     written: dict[str, DataFrame] = {}
@@ -99,13 +102,17 @@ def load_sales_tables(spark: SparkSession, raw: dict[str, DataFrame], output: st
         if table == "sellers" and "active" not in src.columns:
             src = src.withColumn("active", F.lit(True))
         parts = load_table(conform(src, SCHEMAS[table], table), table, written)
-        parts["clean"].write.mode("overwrite").parquet(f"{output}/{table}")
-        parts["quarantine"].write.mode("overwrite").parquet(f"{output}/quarantine/{table}")
+        try:
+            parts["clean"].write.mode("overwrite").parquet(f"{output}/{table}")
+            parts["quarantine"].write.mode("overwrite").parquet(f"{output}/quarantine/{table}")
+            parts["counts"].write.mode("overwrite").parquet(f"{output}/load_counts/table={table}")
+        finally:
+            parts["rows"].unpersist()
         written[table] = spark.read.parquet(f"{output}/{table}")
-        counts.append(parts["counts"])
+        counts.append(spark.read.parquet(f"{output}/load_counts/table={table}"))
     report = reduce(lambda a, b: a.unionByName(b), counts)
-    report.write.mode("overwrite").parquet(f"{output}/load_counts")
-    return spark.read.parquet(f"{output}/load_counts")
+    report.write.mode("overwrite").parquet(f"{output}/load_report")
+    return spark.read.parquet(f"{output}/load_report")
 
 
 def load_sales_tables_job(spark, tables_dir, output: str | None = None):

@@ -189,3 +189,15 @@ def test_type_violations_match_python(spark, sf):
             if clean(v) is not None and parse(v) is None:
                 exp.add(("purchase_feed", f"type({col})", str(r.feed_offset), v))
     assert got == sorted(exp)
+
+
+def test_merge_job_writes_the_operator_result(spark, sf, scratch):
+    import tempfile
+
+    from ledgerlens.plans import feed as jobs
+    out = tempfile.mkdtemp(dir=scratch)
+    got = sorted(map(tuple, jobs.merge_purchase_feed(spark, sf, output=out).collect()))
+    exp = sorted(map(tuple, FD.merge_purchase_feed(read_table(spark, sf, "purchases"),
+                                                   read_table(spark, sf, "purchase_feed"))["merged"].collect()))
+    assert got == exp
+    assert spark.read.parquet(f"{out}/quarantine").count() > 0
