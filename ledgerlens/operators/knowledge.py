@@ -117,12 +117,51 @@ def _candidates(knowledge: DataFrame, dim: int) -> DataFrame:
             .select("item_id", "kind", "embedding"))
 
 
+def _row_ranker(sort_limit: int = 50_000):
+    """Build a function ranking each row of a score matrix.
+
+    The returned function takes scores (rows x items, columns in item-id order,
+    -inf for items that are not candidates) and ``take``, and returns flat
+    arrays (row, column, score, rank) of each row's best ``take`` candidates by
+    score, ties going to the smaller column. Rows up to ``sort_limit`` wide use
+    one stable sort; wider rows keep only the items reaching the take-th score
+    before sorting. It is built by a factory so it ships to executors by value.
+    """
+    def rank_rows(scores: np.ndarray, take: int):
+        n_rows, width = scores.shape
+        take = min(take, width)
+        if take == 0 or n_rows == 0:
+            empty = np.zeros(0, dtype=np.int64)
+            return empty, empty, np.zeros(0), empty
+        if width <= sort_limit:
+            cols = np.argsort(-scores, axis=1, kind="stable")[:, :take]
+            rows = np.repeat(np.arange(n_rows), take)
+            cols = cols.ravel()
+            ranks = np.tile(np.arange(1, take + 1), n_rows)
+        else:
+            part = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+            thr = np.take_along_axis(scores, part, axis=1).min(axis=1)
+            rows, cols = np.nonzero((scores >= thr[:, None]) & np.isfinite(scores))
+            order = np.lexsort((cols, -scores[rows, cols], rows))
+            rows, cols = rows[order], cols[order]
+            starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+            ranks = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)])) + 1
+            keep = ranks <= take
+            rows, cols, ranks = rows[keep], cols[keep], ranks[keep]
+        vals = scores[rows, cols]
+        found = np.isfinite(vals)
+        return rows[found], cols[found], vals[found], ranks[found]
+
+    return rank_rows
+
+
 def _top_k_scorer(items: pd.DataFrame, k: int, dim: int, sort_limit: int = 50_000):
     """Build a per-partition function scoring question vectors against ``items``.
 
     Rows of up to ``sort_limit`` items are ranked with one stable sort; wider
     rows are first cut down to the items reaching the k-th score.
     """
+    rank_rows = _row_ranker(sort_limit)
     by_kind = []
     for kind, grp in items.sort_values("item_id").groupby("kind", sort=True):
         mat = np.vstack(grp["embedding"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
@@ -134,19 +173,6 @@ def _top_k_scorer(items: pd.DataFrame, k: int, dim: int, sort_limit: int = 50_00
             # six places, halves away from zero
             return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
 
-        def top(scores: np.ndarray, take: int) -> np.ndarray:
-            # Column order is item-id order, so a stable sort on -score breaks
-            # ties by item id. Wide rows are cut down with a partition first,
-            # keeping every item tied with the k-th score.
-            if scores.shape[1] <= sort_limit:
-                return np.argsort(-scores, axis=1, kind="stable")[:, :take]
-            rows = []
-            for s in scores:
-                thr = s[np.argpartition(-s, take - 1)[:take]].min()
-                cand = np.nonzero(s >= thr)[0]
-                rows.append(cand[np.lexsort((cand, -s[cand]))][:take])
-            return np.vstack(rows)
-
         for batch in batches:
             keep = [(qid, v) for qid, v in zip(batch["question_id"].to_numpy(), batch["embedding"])
                     if v is not None and len(v) == dim]
@@ -161,15 +187,10 @@ def _top_k_scorer(items: pd.DataFrame, k: int, dim: int, sort_limit: int = 50_00
                     step = max(1, 4_000_000 // len(ids))
                     for lo in range(0, len(qids), step):
                         scores = round6(mat_q[lo:lo + step] @ mat.T)
-                        order = top(scores, take)
-                        picked = np.take_along_axis(scores, order, axis=1)
-                        n_rows = order.shape[0]
+                        rows, cols, vals, ranks = rank_rows(scores, take)
                         frames.append(pd.DataFrame({
-                            "question_id": np.repeat(qids[lo:lo + step], take),
-                            "kind": kind,
-                            "item_id": ids[order.ravel()],
-                            "score": picked.ravel(),
-                            "rank": np.tile(np.arange(1, take + 1, dtype=np.int32), n_rows)}))
+                            "question_id": qids[lo:lo + step][rows], "kind": kind, "item_id": ids[cols],
+                            "score": vals, "rank": ranks.astype(np.int32)}))
             if frames:
                 yield pd.concat(frames, ignore_index=True)
             else:
@@ -277,11 +298,20 @@ def _unit(col: str) -> F.Column:
 
 
 def _ivf_scorer(filed: pd.DataFrame, centers: np.ndarray, probes: int, k: int, dim: int):
-    """Per-partition function: score questions against the items of their nearest cells."""
-    cells = {}
-    for (cell, kind), grp in filed.sort_values("item_id").groupby(["cell", "kind"], sort=True):
+    """Per-partition function: score questions against the items of their nearest cells.
+
+    For a batch of questions, the nearest cells come from one product with the
+    cell centres. Each cell's items are then scored, in one product, against
+    only the questions that probe it; items outside a question's cells stay
+    -inf and are never ranked.
+    """
+    rank_rows = _row_ranker()
+    kinds = []
+    for kind, grp in filed.sort_values("item_id").groupby("kind", sort=True):
         mat = np.vstack(grp["v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-        cells.setdefault(int(cell), []).append((kind, grp["item_id"].to_numpy(), mat))
+        cells = grp["cell"].to_numpy()
+        by_cell = {int(c): np.flatnonzero(cells == c) for c in np.unique(cells)}
+        kinds.append((kind, grp["item_id"].to_numpy(), mat, by_cell))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def round6(x):
@@ -289,26 +319,36 @@ def _ivf_scorer(filed: pd.DataFrame, centers: np.ndarray, probes: int, k: int, d
             return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
 
         for batch in batches:
-            out = []
-            for qid, v in zip(batch["question_id"].to_numpy(), batch["embedding"]):
-                if v is None or len(v) != dim:
-                    continue
-                q = np.asarray(v, dtype=np.float64)
-                norm = np.linalg.norm(q)
-                if norm == 0:
-                    continue
-                q = q / norm
-                by_kind: dict[str, list] = {}
-                for cell in np.argsort(-(centers @ q), kind="stable")[:probes]:
-                    for kind, ids, mat in cells.get(int(cell), ()):
-                        by_kind.setdefault(kind, []).append((ids, round6(mat @ q)))
-                for kind, parts in sorted(by_kind.items()):
-                    ids = np.concatenate([p[0] for p in parts])
-                    s = np.concatenate([p[1] for p in parts])
-                    order = np.lexsort((ids, -s))[:k]
-                    for r, j in enumerate(order, start=1):
-                        out.append((int(qid), kind, ids[j], float(s[j]), r))
-            yield pd.DataFrame(out, columns=["question_id", "kind", "item_id", "score", "rank"])
+            keep = [(qid, v) for qid, v in zip(batch["question_id"].to_numpy(), batch["embedding"])
+                    if v is not None and len(v) == dim]
+            frames = []
+            if keep:
+                qids = np.array([q for q, _ in keep], dtype=np.int64)
+                mat_q = np.vstack([np.asarray(v, dtype=np.float64) for _, v in keep])
+                norms = np.linalg.norm(mat_q, axis=1)
+                qids, mat_q = qids[norms > 0], mat_q[norms > 0] / norms[norms > 0, None]
+                probed = np.argsort(-(mat_q @ centers.T), axis=1, kind="stable")[:, :probes]
+                member = np.zeros((len(qids), len(centers)), dtype=bool)
+                member[np.arange(len(qids))[:, None], probed] = True
+                for kind, ids, mat, by_cell in kinds:
+                    step = max(1, 4_000_000 // len(ids))
+                    for lo in range(0, len(qids), step):
+                        q, m = mat_q[lo:lo + step], member[lo:lo + step]
+                        scores = np.full((len(q), len(ids)), -np.inf)
+                        for cell, cols in by_cell.items():
+                            who = np.flatnonzero(m[:, cell])
+                            if len(who):
+                                scores[np.ix_(who, cols)] = round6(q[who] @ mat[cols].T)
+                        rows, cols, vals, ranks = rank_rows(scores, k)
+                        frames.append(pd.DataFrame({
+                            "question_id": qids[lo:lo + step][rows], "kind": kind, "item_id": ids[cols],
+                            "score": vals, "rank": ranks.astype(np.int32)}))
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+            else:
+                yield pd.DataFrame({"question_id": pd.Series(dtype="int64"), "kind": pd.Series(dtype=object),
+                                    "item_id": pd.Series(dtype=object), "score": pd.Series(dtype="float64"),
+                                    "rank": pd.Series(dtype="int32")})
     return score
 
 
