@@ -62,9 +62,10 @@ def apply_feed_batch(batch: DataFrame, epoch_id: int, state_dir: str, after: int
     assigned = (missing.select("feed_offset", FD._record_key()).join(all_ids, "record")
                 .select("feed_offset", F.col("new_id").alias("purchase_id")))
     ids = batch.where(F.col("purchase_id").isNotNull()).select("feed_offset", "purchase_id").unionByName(assigned)
-    parsed = FD.parsed_feed(batch, ids)
+    parsed = FD.parsed_feed(batch, ids).persist()
     FD.latest_accepted(parsed).write.mode("overwrite").parquet(f"{state_dir}/changes/epoch={epoch_id}")
     FD.quarantined(parsed).write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch_id}")
+    parsed.unpersist()
     seen.unpersist()
     batch.unpersist()
 
