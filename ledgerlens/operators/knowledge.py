@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.text import blank_to_null, hashed_embedding, item_id, word_count
+from ledgerlens.session import checkpoint_root
 
 ITEM_COLUMNS = ("item_id", "kind", "question", "content")
 STORE_COLUMNS = ITEM_COLUMNS + ("embedding",)
@@ -386,6 +387,7 @@ def approx_retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int
     feats = cands.withColumn("features", array_to_vector("v"))
     model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=10).fit(feats)
     filed = model.transform(feats).select("item_id", "kind", "v", F.col("prediction").alias("cell"))
+    checkpoint_root(spark)
     filed = filed.checkpoint(eager=True)
     centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
     qvec = embed_text(questions.select("question_id", "question"), dim=dim)

@@ -38,13 +38,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job output, as the session names it."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and job output, as the session names it.
+
+    ``spark.checkpoint.dir`` is used when set. Where it is unset, the folder is
+    ``_checkpoints`` under the session's warehouse, the place a cluster keeps
+    its shared tables. The folder is also registered as the SparkContext's
+    checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
