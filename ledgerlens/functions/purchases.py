@@ -39,8 +39,3 @@ def month_of(ts: str | Column = "purchased_at") -> Column:
 def sales_aggs(amount: str = "amount") -> list[Column]:
     """The recurring pair: ``sales`` (purchases) and ``revenue`` (exact sum)."""
     return [F.count(F.lit(1)).alias("sales"), F.sum(amount).alias("revenue")]
-
-
-def merged_sales_aggs() -> list[Column]:
-    """Re-aggregation of pre-aggregated ``sales`` and ``revenue`` columns."""
-    return [F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue")]

@@ -119,8 +119,3 @@ def load_sales_tables_job(spark, tables_dir, output: str | None = None):
     """Load the sales tables of a folder into a new folder of clean tables."""
     raw = {t: spark.read.parquet(f"{tables_dir.rstrip('/')}/{t}.parquet") for t in SALES_TABLES}
     return load_sales_tables(spark, raw, output or job_folder(spark, "load_sales_tables"))
-
-
-def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """A table written by ``load_sales_tables``, in its declared schema."""
-    return conform(spark.read.parquet(f"{output}/{table}"), SCHEMAS[table], table)

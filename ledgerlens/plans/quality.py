@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import quality as Q
 from ledgerlens.session import job_folder
 from ledgerlens.sources.schemas import SALES_TABLES
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, read_tables
 
 
 def _tables(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, tables_dir, n) for n in names}
+    return read_tables(spark, tables_dir, names)
 
 
 def null_violations(spark, tables_dir):
