@@ -245,3 +245,21 @@ def test_wide_rows_rank_like_a_full_sort():
     assert full.to_dict("records") == wide.to_dict("records")
     top = full[(full.question_id == 1) & (full.kind == "ddl")]
     assert list(top.item_id[:3]) == ["i003", "i010", "i020"]
+
+
+def test_approx_join_path_above_the_broadcast_bound(spark, sf):
+    questions = read_table(spark, sf, "questions")
+    knowledge = read_table(spark, sf, "knowledge")
+    exact = K.retrieve_knowledge(questions, knowledge, k=10).persist()
+    joined = K.approx_retrieve_knowledge(questions, knowledge, k=10, max_broadcast_items=5).persist()
+    assert K.recall_at_k(exact, joined) >= 0.9
+    brute = {(r.question_id, r.item_id): r.score for r in
+             K.retrieve_knowledge(questions, knowledge, k=10_000).select("question_id", "item_id", "score").collect()}
+    rows = joined.collect()
+    assert rows
+    for r in rows:
+        assert brute[(r.question_id, r.item_id)] == pytest.approx(r.score, abs=1e-9)
+    ranks = {}
+    for r in rows:
+        ranks.setdefault((r.question_id, r.kind), []).append(r.rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
