@@ -30,6 +30,7 @@ def write_store(store: DataFrame, path: str) -> DataFrame:
 
 
 def list_catalog_columns(spark, tables_dir):
+    """Every column of every table in schema public, with position, type, nullability and comment."""
     return _list_columns(_t(spark, tables_dir, "catalog_columns"), schema="public")
 
 

@@ -15,12 +15,14 @@ from ledgerlens.streaming.monthly_sales import run_monthly_sales_stream
 
 
 def stream_monthly_sales(spark, tables_dir):
+    """Monthly purchases and revenue kept by a restartable stream over the purchase files."""
     root = job_folder(spark, "stream_monthly_sales")
     return run_monthly_sales_stream(spark, stream_source(tables_dir, "purchases"), f"{root}/checkpoint",
                                     f"{root}/monthly_sales")
 
 
 def stream_feed_ingest(spark, tables_dir):
+    """The feed merge run as a restartable stream; returns the purchases with every batch applied."""
     root = job_folder(spark, "stream_feed_ingest")
     purchases = read_table(spark, tables_dir, "purchases")
     after = FD.largest_purchase_id(purchases, read_table(spark, tables_dir, "purchase_feed"))

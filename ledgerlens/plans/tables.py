@@ -33,6 +33,7 @@ def run_sql_job(spark, tables_dir):
 
 
 def write_typed_tables(spark, tables_dir, output: str | None = None):
+    """Write the four sales tables with declared types; a table with over-long text fails whole."""
     root = output or job_folder(spark, "typed_tables")
     tables = {t: spark.read.parquet(table_path(tables_dir, t)) for t in SALES_TABLES}
     return W.write_typed_tables(tables, root)
@@ -40,6 +41,7 @@ def write_typed_tables(spark, tables_dir, output: str | None = None):
 
 def write_bucketed_purchases(spark, tables_dir, key: str = "customer_id", buckets: int = 64,
                              output: str | None = None):
+    """Store purchases bucketed and sorted by a join key so joins on it need no shuffle."""
     path = output or f"{job_folder(spark, 'bucketed')}/purchases_by_{key}"
     return W.write_bucketed(read_table(spark, tables_dir, "purchases"), f"purchases_by_{key}", key, buckets, path)
 
