@@ -140,3 +140,21 @@ def test_split_read_returns_the_same_rows(spark, sf, ranges):
     split = read_table(spark, sf, "purchases", split_column="purchase_id", num_partitions=ranges)
     assert split.rdd.getNumPartitions() <= ranges
     assert sorted(map(tuple, split.collect()), key=repr) == whole
+
+
+def test_bucket_files_are_sorted_by_key(spark, sf, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+    path = tempfile.mkdtemp(dir=scratch)
+    W.write_bucketed(read_table(spark, sf, "purchases"), "sorted_buckets", "customer_id", 4, path)
+    files = glob.glob(f"{path}/*.parquet")
+    assert files
+    seen = {}
+    for f in files:
+        keys = pq.read_table(f, columns=["customer_id"]).column(0).to_pylist()
+        present = [k for k in keys if k is not None]
+        assert present == sorted(present)
+        bucket = f.rsplit("_", 1)[-1].split(".")[0]
+        for k in set(present):
+            assert seen.setdefault(k, bucket) == bucket
