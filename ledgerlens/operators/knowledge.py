@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.text import blank_to_null, hashed_embedding, item_id, word_count
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, job_folder
 
 ITEM_COLUMNS = ("item_id", "kind", "question", "content")
 STORE_COLUMNS = ITEM_COLUMNS + ("embedding",)
@@ -156,20 +156,50 @@ def _row_ranker(sort_limit: int = 50_000):
     return rank_rows
 
 
-def _top_k_scorer(items: pd.DataFrame, k: int, dim: int, sort_limit: int = 50_000):
+def _table_loader():
+    """Build a function that reads a Parquet folder into pandas inside a task.
+
+    Executors read shared storage directly, so vectors never pass through the
+    driver. Plain paths, ``file:`` paths and filesystem URIs are accepted.
+    """
+    def load(path: str) -> pd.DataFrame:
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+        if path.startswith("file:"):
+            path = path[len("file:"):]
+            while path.startswith("//"):
+                path = path[1:]
+        if "://" in path:
+            filesystem, inner = pafs.FileSystem.from_uri(path)
+            return pq.read_table(inner, filesystem=filesystem).to_pandas()
+        return pq.read_table(path).to_pandas()
+
+    return load
+
+
+def _top_k_scorer(items, k: int, dim: int, sort_limit: int = 50_000):
     """Build a per-partition function scoring question vectors against ``items``.
 
-    Rows of up to ``sort_limit`` items are ranked with one stable sort; wider
-    rows are first cut down to the items reaching the k-th score.
+    ``items`` is a pandas frame or the path of a Parquet folder that each task
+    reads itself. Rows of up to ``sort_limit`` items are ranked with one stable
+    sort; wider rows are first cut down to the items reaching the k-th score.
     """
     rank_rows = _row_ranker(sort_limit)
-    by_kind = []
-    for kind, grp in items.sort_values("item_id").groupby("kind", sort=True):
-        mat = np.vstack(grp["embedding"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-        mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-        by_kind.append((kind, grp["item_id"].to_numpy(), mat))
+    load = _table_loader()
+
+    def prepare(frame: pd.DataFrame) -> list:
+        by_kind = []
+        for kind, grp in frame.sort_values("item_id").groupby("kind", sort=True):
+            mat = np.vstack(grp["embedding"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+            mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+            by_kind.append((kind, grp["item_id"].to_numpy(), mat))
+        return by_kind
+
+    prepared = prepare(items) if isinstance(items, pd.DataFrame) else None
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_kind = prepared if prepared is not None else prepare(load(items))
+
         def round6(x):
             # six places, halves away from zero
             return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
@@ -208,23 +238,22 @@ def retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10,
     Scores are rounded half away from zero to six places; ties go to the
     smaller item id. Questions without tokens get no hits. Questions stay
     distributed: each partition scores its questions against the candidate
-    vectors with a matrix product. Candidates are shipped to executors only
-    after checking their count against ``max_broadcast_items``; a larger store
-    is scored in slices of that size and the per-slice top-k lists are merged,
-    which gives the same exact result.
+    vectors with a matrix product. The candidates are written once to the
+    shared checkpoint folder, in slices of at most ``max_broadcast_items``
+    (checked by count), and every task reads a slice from there, so nothing
+    passes through the driver. With several slices the per-slice top-k lists
+    are merged, which gives the same exact result.
     """
     spark = questions.sparkSession
     qvec = embed_text(questions.select("question_id", "question"), dim=dim)
     cands = _candidates(knowledge, dim)
     n = cands.count()
     slices = max(1, -(-n // max_broadcast_items))
-    parts = []
-    for i in range(slices):
-        part = cands if slices == 1 else cands.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == i)
-        items = part.toPandas()
-        if items.empty:
-            continue
-        parts.append(qvec.mapInPandas(_top_k_scorer(items, k, dim), HITS_SCHEMA))
+    folder = job_folder(spark, "retrieval")
+    (cands.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)))
+     .write.partitionBy("slice").parquet(folder))
+    present = sorted(r[0] for r in spark.read.parquet(folder).select("slice").distinct().collect())
+    parts = [qvec.mapInPandas(_top_k_scorer(f"{folder}/slice={i}", k, dim), HITS_SCHEMA) for i in present]
     if not parts:
         hits = spark.createDataFrame([], HITS_SCHEMA)
     elif len(parts) == 1:
@@ -298,23 +327,32 @@ def _unit(col: str) -> F.Column:
     return F.transform(arr, lambda x: x / norm)
 
 
-def _ivf_scorer(filed: pd.DataFrame, centers: np.ndarray, probes: int, k: int, dim: int):
+def _ivf_scorer(filed, centers: np.ndarray, probes: int, k: int, dim: int):
     """Per-partition function: score questions against the items of their nearest cells.
 
-    For a batch of questions, the nearest cells come from one product with the
-    cell centres. Each cell's items are then scored, in one product, against
-    only the questions that probe it; items outside a question's cells stay
-    -inf and are never ranked.
+    ``filed`` is a pandas frame or the path of a Parquet folder that each task
+    reads itself. For a batch of questions, the nearest cells come from one
+    product with the cell centres. Each cell's items are then scored, in one
+    product, against only the questions that probe it; items outside a
+    question's cells stay -inf and are never ranked.
     """
     rank_rows = _row_ranker()
-    kinds = []
-    for kind, grp in filed.sort_values("item_id").groupby("kind", sort=True):
-        mat = np.vstack(grp["v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-        cells = grp["cell"].to_numpy()
-        by_cell = {int(c): np.flatnonzero(cells == c) for c in np.unique(cells)}
-        kinds.append((kind, grp["item_id"].to_numpy(), mat, by_cell))
+    load = _table_loader()
+
+    def prepare(frame: pd.DataFrame) -> list:
+        kinds = []
+        for kind, grp in frame.sort_values("item_id").groupby("kind", sort=True):
+            mat = np.vstack(grp["v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+            cells = grp["cell"].to_numpy()
+            by_cell = {int(c): np.flatnonzero(cells == c) for c in np.unique(cells)}
+            kinds.append((kind, grp["item_id"].to_numpy(), mat, by_cell))
+        return kinds
+
+    prepared = prepare(filed) if isinstance(filed, pd.DataFrame) else None
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kinds = prepared if prepared is not None else prepare(load(filed))
+
         def round6(x):
             # six places, halves away from zero
             return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
@@ -371,9 +409,10 @@ def approx_retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int
     ``target_recall`` is used for all questions. Vectors with clear cluster
     structure need few probes; unstructured vectors need most cells.
 
-    The filed index is shipped to executors when its size passes the
-    ``max_broadcast_items`` check; a larger index is searched with a join of
-    questions to the items of their probed cells instead.
+    When the filed index passes the ``max_broadcast_items`` check it is
+    written to the shared checkpoint folder and every task reads it from
+    there; a larger index is searched with a join of questions to the items of
+    their probed cells instead.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -391,11 +430,14 @@ def approx_retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int
     filed = filed.checkpoint(eager=True)
     centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
     qvec = embed_text(questions.select("question_id", "question"), dim=dim)
-    local = filed.toPandas() if n <= max_broadcast_items else None
+    index = None
+    if n <= max_broadcast_items:
+        index = f"{job_folder(spark, 'retrieval')}/filed"
+        filed.write.parquet(index)
 
     def search(qv: DataFrame, nearest: int) -> DataFrame:
-        if local is not None:
-            return qv.mapInPandas(_ivf_scorer(local, centers, nearest, k, dim), HITS_SCHEMA)
+        if index is not None:
+            return qv.mapInPandas(_ivf_scorer(index, centers, nearest, k, dim), HITS_SCHEMA)
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def nearest_cells(vectors: pd.Series) -> pd.Series:

@@ -263,3 +263,15 @@ def test_approx_join_path_above_the_broadcast_bound(spark, sf):
     for r in rows:
         ranks.setdefault((r.question_id, r.kind), []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+
+
+def test_task_loader_reads_plain_and_file_paths(tmp_path):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    folder = tmp_path / "items"
+    folder.mkdir()
+    pq.write_table(pa.table({"item_id": ["a", "b"], "kind": ["ddl", "ddl"]}), folder / "part-0.parquet")
+    load = K._table_loader()
+    for path in (str(folder), f"file:{folder}", f"file://{folder}"):
+        assert load(path).equals(pd.DataFrame({"item_id": ["a", "b"], "kind": ["ddl", "ddl"]}))
