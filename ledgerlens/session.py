@@ -57,3 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any filesystem Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

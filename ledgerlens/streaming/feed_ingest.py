@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import feed as FD
+from ledgerlens.session import path_exists
 from ledgerlens.sources.schemas import PURCHASE_FEED
 
 
 def _read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    """Rows written by earlier batches under ``path`` (empty before the first batch)."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
     if before is not None:
         df = df.where(F.col("epoch") < before)
     return df
