@@ -117,9 +117,12 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not found")
+    return path
 
 
 def test_assign_ids_matches_python(spark, sf):
