@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.purchases import month_of
 from ledgerlens.sources.schemas import PURCHASES
 
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -35,10 +36,10 @@ def run_monthly_sales_stream(spark: SparkSession, source: str, checkpoint: str,
 
     The id state grows with the number of distinct purchases, so it lives in
     the RocksDB state store (on executor disk, sharded by id) unless the
-    session already chose a provider.
+    session already chose a provider. The choice is made for this query only:
+    a streaming query keeps the configuration it started with, and its
+    checkpoint records the provider for restarts.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(PURCHASES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -47,7 +48,14 @@ def run_monthly_sales_stream(spark: SparkSession, source: str, checkpoint: str,
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    chosen = spark.conf.get(PROVIDER_CONF, None)
+    if chosen is None:
+        spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    try:
+        query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        if chosen is None:
+            spark.conf.unset(PROVIDER_CONF)
     query.awaitTermination()
     return spark.read.parquet(output).select("month", "sales", "revenue").orderBy(F.desc("month"))
