@@ -78,3 +78,33 @@ def test_purchases_bucketed_by_id_skip_the_deduplication_shuffle(spark, sf, scra
     assert "hashpartitioning(purchase_id" not in _plan(sales.monthly_sales(bucketed))
     assert sorted(map(tuple, sales.monthly_sales(bucketed).collect())) == \
         sorted(map(tuple, sales.monthly_sales(plain).collect()))
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _raw_purchases_below(node) -> bool:
+    """Whether the purchases relation is reachable from ``node`` without passing an aggregation."""
+    name = node.nodeName()
+    if name == "Aggregate":
+        return False
+    if name == "LogicalRelation":
+        return "purchase_id" in node.output().toString()
+    return any(_raw_purchases_below(c) for c in _children(node))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_purchases_meet_joins_only_after_aggregation(spark, sf, name):
+    plan = getattr(analytics, name)(spark, sf)._jdf.queryExecution().optimizedPlan()
+    raw_joins = []
+
+    def visit(node):
+        if node.nodeName() == "Join" and any(_raw_purchases_below(c) for c in _children(node)):
+            raw_joins.append(node.toString()[:200])
+        for c in _children(node):
+            visit(c)
+
+    visit(plan)
+    assert not raw_joins, raw_joins
