@@ -47,7 +47,7 @@ def apply_feed_batch(batch: DataFrame, epoch_id: int, state_dir: str, after: int
     top = last.orderBy(F.desc("epoch")).select("last_id").first()
     next_id = (top.last_id if top is not None else after) + 1
     missing = batch.where(F.col("purchase_id").isNull())
-    records = (missing.groupBy(FD._record_key())
+    records = (missing.groupBy(FD.record_key())
                .agg(F.min("received_at").alias("first_received"), F.min("feed_offset").alias("first_offset")))
     # Only the state rows of this batch's records are read into the join:
     # the batch's keys are the small side and are broadcast to the state scan.
@@ -60,7 +60,7 @@ def apply_feed_batch(batch: DataFrame, epoch_id: int, state_dir: str, after: int
     spark.createDataFrame([(issued if issued is not None else next_id - 1,)], "last_id long").write.mode(
         "overwrite").parquet(f"{state_dir}/last_id/epoch={epoch_id}")
     all_ids = seen.unionByName(fresh_ids)
-    assigned = (missing.select("feed_offset", FD._record_key()).join(all_ids, "record")
+    assigned = (missing.select("feed_offset", FD.record_key()).join(all_ids, "record")
                 .select("feed_offset", F.col("new_id").alias("purchase_id")))
     ids = batch.where(F.col("purchase_id").isNotNull()).select("feed_offset", "purchase_id").unionByName(assigned)
     parsed = FD.parsed_feed(batch, ids).persist()
