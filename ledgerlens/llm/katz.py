@@ -51,9 +51,15 @@ def pair_key(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(mix(context * _ODD) + token)
 
 
-def _tally(parts: list[list[np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
+def _token_runs(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Contexts and tokens of about ``size`` bytes of text at a time."""
+    for batch in batches:
+        for *_, data, offsets in blocks(batch.column(0), size):
+            yield tokens(data, offsets)[:2]
+
+
+def _tally(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct rows of the given columns, told apart by the first, with how often each occurs."""
-    columns = [np.concatenate(p) if p else np.zeros(0, np.uint64) for p in zip(*parts)]
     _, at, count = np.unique(columns[0], return_index=True, return_counts=True)
     return [c[at] for c in columns], count
 
@@ -63,15 +69,14 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        (word,), count = _tally([[t[1]] for *_, data, offsets in blocks(batch.column(0)) for t in [tokens(data, offsets)]] or [[np.zeros(0, np.uint64)]])
+    for _, token in _token_runs(batches):
+        (word,), count = _tally([token])
         yield pa.RecordBatch.from_arrays([_long(word), pa.array(count)], names=["word", "n"])
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [[pair_key(context, token), context, token] for *_, data, offsets in blocks(batch.column(0)) for context, token, _ in [tokens(data, offsets)]]
-        (_, context, token), count = _tally(parts or [[np.zeros(0, np.uint64)] * 3])
+    for context, token in _token_runs(batches):
+        (_, context, token), count = _tally([pair_key(context, token), context, token])
         yield pa.RecordBatch.from_arrays([_long(context), _long(token), pa.array(count)], names=["context", "word", "n"])
 
 
@@ -111,7 +116,9 @@ def train(texts: DataFrame) -> Model:
     total, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     release_shuffles(spark)
     numbers = Observation()
-    pairs = texts.select("text").mapInArrow(_count_pairs, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    pairs = texts.select("text").mapInArrow(_count_pairs, "context long, word long, n long")
+    # Blocks are tallied already; dealing them out first spares Spark a second, nearly fruitless tally before the exchange.
+    pairs = pairs.repartition("context", "word").groupBy("context", "word").agg(F.sum("n").alias("n"))
     pairs = pairs.observe(numbers, *(F.coalesce(F.sum((F.col("n") == c).cast("long")), F.lit(0)).alias(f"seen_{c}") for c in range(1, DISCOUNTED + 2)),
                           F.coalesce(F.sum(F.when(F.col("context") == START.view(np.int64).item(), F.col("n"))), F.lit(0)).alias("texts"))
     pairs = saved(pairs.where(F.col("n") >= LEAST_PAIR), "katz_counts")
