@@ -26,7 +26,7 @@ STARTS = LENGTH - ANCHOR + 1
 _KEPT = np.uint64((1 << 48) - 1)
 #: Bits of the map that spares surroundings of unrepeated anchors the exchange.
 MAP_BITS = 28
-GATHERED = 1 << 21
+GATHERED = 1 << 22
 
 
 def _loads(data: np.ndarray, count: int) -> list[np.ndarray]:
@@ -97,6 +97,34 @@ def repeated(surroundings: list[bytes], docs: np.ndarray) -> Iterator[tuple[int,
         yield k, a - start, b - 1 - start + LENGTH
 
 
+def _covered(around: pa.Array, anchor: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and last byte of the repeated runs in each row's surroundings.
+
+    Equal surroundings are searched once, for the smallest document that has them; in
+    all other documents they repeat as a whole.
+    """
+    coded = around.dictionary_encode()
+    code, texts = coded.indices.to_numpy(), coded.dictionary
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, code, ids)
+    sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]).astype(np.int64)
+    copies = np.flatnonzero(ids > least[code])
+    # Only anchors with several different surroundings have anything left to compare.
+    of_text = np.zeros(len(texts), np.int64)
+    of_text[code] = anchor
+    _, group, count = np.unique(of_text, return_inverse=True, return_counts=True)
+    open_texts = np.flatnonzero(count[group] > 1)
+    found = np.array(list(repeated(texts.take(pa.array(open_texts)).to_pylist(), least[open_texts])) if len(open_texts) else [], np.int64).reshape(-1, 3)
+    runs = open_texts[found[:, 0]]
+    firsts = np.flatnonzero(ids == least[code])
+    firsts = firsts[np.argsort(code[firsts], kind="stable")]
+    low, high = np.searchsorted(code[firsts], runs), np.searchsorted(code[firsts], runs, "right")
+    times = high - low
+    rows = firsts[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+    return (np.concatenate([copies, rows]), np.concatenate([np.zeros(len(copies), np.int64), np.repeat(found[:, 1], times)]),
+            np.concatenate([sizes[code[copies]], np.repeat(found[:, 2], times)]))
+
+
 def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in blocks(batch.column(0)):
@@ -153,9 +181,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             ids, start = table.column("id").to_numpy(), table.column("start").to_numpy()
-            found = np.array(list(repeated(table.column("around").to_pylist(), ids)), np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(start[found[:, 0]] + found[:, 1]), pa.array(start[found[:, 0]] + found[:, 2])],
-                                             names=["id", "start", "end"])
+            row, first, last = _covered(table.column("around").combine_chunks(), table.column("anchor").to_numpy(), ids)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(start[row] + first), pa.array(start[row] + last)], names=["id", "start", "end"])
 
     around = docs.select("id", "text").mapInArrow(gather, "anchor long, id long, start long, around binary")
     return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "id long, start long, end long")
