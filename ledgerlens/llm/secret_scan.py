@@ -60,16 +60,17 @@ def scan(text: str) -> Column:
 def learn_formats(spans: DataFrame, column: str = "spans", per_kind: int = 400) -> Formats:
     """An automaton and a least score for each kind that the corpus holds.
 
-    Learns from up to ``per_kind`` distinct matched values a kind, chosen by hash. The
-    least score is the one that 95 % of the sampled values reach.
+    Learns from up to ``per_kind`` distinct matched values a kind, chosen by hash. Every
+    second value is kept out of the automaton; 95 % of those reach the least score.
     """
     values = spans.where(F.size(column) > 0).select(F.explode(column).alias("s")).select("s.kind", "s.value").distinct()
     formats = {}
     for kind in KINDS:
         rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(per_kind).collect()
         if rows:
-            model = Automaton([r.value for r in rows])
-            formats[kind] = model, sorted(model.score(r.value) for r in rows)[len(rows) // 20]
+            learned, judged_by = rows[::2], rows[1::2] or rows
+            model = Automaton([r.value for r in learned])
+            formats[kind] = model, sorted(model.score(r.value) for r in judged_by)[len(judged_by) // 20]
     return formats
 
 
