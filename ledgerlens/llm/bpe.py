@@ -12,6 +12,8 @@ import codecs
 import json
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 800_000
 LONGEST_KEPT = 64
 #: Controls that Python's str.split takes for white space and Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -50,11 +52,19 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return longest + 1
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class Transducer(dict):
     """Packed token ids by chunk of text without white space; a bounded cache of short chunks."""
 
     def __init__(self, spec: str):
         super().__init__()
+        self.pieces: dict[str, bytes] = {}
         model = json.loads(spec)
         added, bpe = model["added_tokens"], model["model"]
         if bpe["type"] != "BPE" or bpe.get("byte_fallback") or bpe.get("continuing_subword_prefix") or bpe.get("ignore_merges"):
@@ -83,14 +93,22 @@ class Transducer(dict):
             self.bytes_of[i] = token.encode() if self.joint or token in self.added else bytes(byte_of[c] for c in token)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [i for piece, _ in self.split(self.normalize(chunk)) for i in self.word(piece)]
-        packed = np.array(ids, ID_TYPE).tobytes()
+        packed = b"".join([self.pieces.get(piece) or self._piece(piece) for piece, _ in self.split(self.normalize(chunk))])
         if len(chunk) <= LONGEST_KEPT:
             if len(self) >= KEPT_WORDS:
                 self.clear()
             self[chunk] = packed
         return packed
 
+    def _piece(self, piece: str) -> bytes:
+        """Packed ids of one word or mark, which chunks with other marks around it share."""
+        packed = _packed(self.word(piece))
+        if len(piece) <= LONGEST_KEPT:
+            if len(self.pieces) >= KEPT_WORDS:
+                self.pieces.clear()
+            self.pieces[piece] = packed
+        return packed
+
     def merged(self, symbols: list[int]) -> list[int]:
         """Apply the merges to one window, earliest merge first, leftmost pair first."""
         rank = self.rank.get
@@ -108,8 +126,13 @@ class Transducer(dict):
                 ranks[i] = rank((symbols[i], symbols[i + 1]), _NEVER)
         return symbols
 
-    def word(self, word: str) -> Iterator[int]:
+    def word(self, word: str) -> Iterable[int]:
         """Token ids of one word, each passed on once no later symbol can change it."""
+        if len(word) > self.window:
+            return self._streamed(word)
+        return self.merged([*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.end]])
+
+    def _streamed(self, word: str) -> Iterator[int]:
         at = 0
         while at < len(word):
             part = word[at:at + self.window]
@@ -130,7 +153,7 @@ class Transducer(dict):
         """Packed ids of a whole text."""
         if self.added_pattern and any(t in text for t in self.added):
             parts = self.added_pattern.split(text)
-            return b"".join(np.array([self.added[p]], ID_TYPE).tobytes() if i % 2 else self._plain(p) for i, p in enumerate(parts))
+            return b"".join(_packed([self.added[p]]) if i % 2 else self._plain(p) for i, p in enumerate(parts))
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
