@@ -158,15 +158,15 @@ def test_language_model_matches_a_plain_one(docs):
 
 def test_secrets_keep_pattern_matches_and_learn_their_format(spark, empty):
     # Credentials made up for this test.
-    digest = [hashlib.md5(str(i).encode()).hexdigest() for i in range(60)]
-    texts = [f"key token = {d[:20]} end" for d in digest[:50]] + ["say " + digest[55][:20] + " now", "plain words only, version-2024-final-report", None, "", "PASSWORD: abc", "AKIA123"]
+    digest = [hashlib.md5(str(i).encode()).hexdigest() for i in range(310)]
+    texts = [f"key token = {d[:20]} end" for d in digest[:300]] + ["say " + digest[305][:20] + " now", "plain words only, version-2024-final-report", None, "", "PASSWORD: abc", "AKIA123"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.find_secrets(docs).collect()}
-    assert all(spans[i] == [("assign", 4, 32)] for i in range(50))
-    assert spans[50] == [("like_assign", 4, 24)]
-    assert not any(spans[i] for i in range(51, len(texts)))
+    assert all(spans[i] == [("assign", 4, 32)] for i in range(300))
+    assert spans[300] == [("like_assign", 4, 24)]
+    assert not any(spans[i] for i in range(301, len(texts)))
     masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
-    assert masked[0] == "key [secret] end" and masked[51] == texts[51] and masked[52] is None
+    assert masked[0] == "key [secret] end" and masked[301] == texts[301] and masked[302] is None
     assert secret_scan.find_secrets(empty).count() == 0
 
 
