@@ -245,7 +245,9 @@ def retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10,
     are merged, which gives the same exact result.
     """
     spark = questions.sparkSession
-    qvec = embed_text(questions.select("question_id", "question"), dim=dim)
+    # A small questions file is one partition; scoring it takes all cores.
+    spread = questions.select("question_id", "question").repartition(spark.sparkContext.defaultParallelism)
+    qvec = embed_text(spread, dim=dim)
     cands = _candidates(knowledge, dim)
     n = cands.count()
     slices = max(1, -(-n // max_broadcast_items))
@@ -485,20 +487,22 @@ def recall_at_k(exact: DataFrame, approx: DataFrame) -> float:
     found = e.join(approx.select("question_id", "kind", "item_id"), ["question_id", "kind", "item_id"], "left_semi")
     per_q = (e.groupBy("question_id").agg(F.count(F.lit(1)).alias("n"))
              .join(found.groupBy("question_id").agg(F.count(F.lit(1)).alias("f")), "question_id", "left"))
-    return float(per_q.select(F.avg(F.coalesce(F.col("f"), F.lit(0)) / F.col("n"))).first()[0] or 1.0)
+    recall = per_q.select(F.avg(F.coalesce(F.col("f"), F.lit(0)) / F.col("n"))).first()[0]
+    return 1.0 if recall is None else float(recall)
 
 
-def train_text_encoder(texts: DataFrame, column: str = "question", dim: int = 64, seed: int = 7):
+def train_text_encoder(texts: DataFrame, column: str = "question", dim: int = 64, seed: int = 7,
+                       partitions: int = 4):
     """Fit a word2vec text encoder (Spark ML) on the tokens of a text column.
 
-    Training is distributed by Spark ML; the fitted model maps a token list to
+    Spark ML trains on ``partitions`` parts side by side and averages them; the fitted model maps a token list to
     the mean of its word vectors.
     """
     from pyspark.ml.feature import Word2Vec
 
     from ledgerlens.functions.text import tokens
     docs = texts.select(tokens(F.col(column)).alias("tokens")).where(F.size("tokens") > 0)
-    return Word2Vec(vectorSize=dim, minCount=1, seed=seed, inputCol="tokens", outputCol="vec",
+    return Word2Vec(vectorSize=dim, numPartitions=partitions, minCount=1, seed=seed, inputCol="tokens", outputCol="vec",
                     maxIter=2).fit(docs)
 
 

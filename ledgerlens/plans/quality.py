@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import quality as Q
 from ledgerlens.session import job_folder
 from ledgerlens.sources.schemas import SALES_TABLES
-from ledgerlens.sources.tables import read_table, read_tables
+from ledgerlens.sources.tables import read_table, read_tables, table_path
 
 
 def _tables(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
@@ -36,7 +36,9 @@ def type_violations(spark, tables_dir):
 
 
 def apply_defaults(spark, tables_dir):
-    return Q.apply_defaults(read_table(spark, tables_dir, "sellers"))
+    """Sellers with ``active`` filled in as declared where the stored table has no such column."""
+    sellers = Q.apply_defaults(spark.read.parquet(table_path(tables_dir, "sellers")))
+    return sellers.select("seller_id", "name", "email", "hired_on", "active")
 
 
 def validate_sales_tables(spark, tables_dir, output: str | None = None):

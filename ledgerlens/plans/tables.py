@@ -20,16 +20,15 @@ def read_sales_table(spark, tables_dir):
 SELLER_REVENUE_SINCE_SQL = """
 SELECT s.name, count(*) AS sales, sum(p.amount) AS revenue
 FROM (SELECT DISTINCT * FROM purchases) p JOIN sellers s ON p.seller_id = s.seller_id
-WHERE p.purchased_at >= :since
+WHERE p.purchased_at >= CAST(:since AS TIMESTAMP_NTZ)
 GROUP BY s.name
 """
 
 
 def run_sql_job(spark, tables_dir):
     """Run a parameterised SQL text against the four sales tables."""
-    import datetime as dt
     tables = {t: read_table(spark, tables_dir, t) for t in SALES_TABLES}
-    return run_sql(spark, SELLER_REVENUE_SINCE_SQL, {"since": dt.datetime(2024, 12, 1)}, tables)
+    return run_sql(spark, SELLER_REVENUE_SINCE_SQL, {"since": "2024-12-01 00:00:00"}, tables)
 
 
 def write_typed_tables(spark, tables_dir, output: str | None = None):

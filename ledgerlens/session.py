@@ -40,13 +40,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, as the session names it.
 
-    ``spark.checkpoint.dir`` is used when set. Where it is unset, the folder is
-    ``_checkpoints`` under the session's warehouse, the place a cluster keeps
-    its shared tables. The folder is also registered as the SparkContext's
+    ``spark.checkpoint.dir`` is used when set. Where it is unset in a local session, the folder is
+    ``_checkpoints`` under the session's warehouse, and on a cluster it is an error. The folder is also registered as the SparkContext's
     checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:

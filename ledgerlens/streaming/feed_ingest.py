@@ -29,7 +29,8 @@ def _read_epochs(spark: SparkSession, path: str, schema: str, before: int | None
     """Rows written by earlier batches under ``path`` (empty before the first batch)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    # A stop during the first write leaves a folder without files, from which no schema could be read.
+    df = spark.read.schema(schema).parquet(path)
     if before is not None:
         df = df.where(F.col("epoch") < before)
     return df
