@@ -125,19 +125,22 @@ def _fit_curve(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tu
     return float(beta[0] / scale), float(beta[1])
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 5000) -> ClassModels:
-    """Train on up to ``per_class`` labelled texts of each class, chosen by hash.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id",
+                   per_class: int = 4000) -> ClassModels:
+    """Train on up to ``per_class`` labelled texts of each class, chosen by a hash of their ids.
 
     Three quarters give the counts; the rest set the curve that turns a ratio into a
-    score, weighted to the classes' shares among all labelled rows. Without rows of
-    both classes every text scores below one half.
+    score, weighted to the classes' shares among all labels. Without texts of both
+    classes every text scores below one half. Only the chosen ids are sent to the
+    documents, so no text is exchanged.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    known = labels.where(F.col(label).isin(0, 1)).select(doc_id, F.col(label).alias("label"))
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     parts = []
     for k in (0, 1):
-        chosen = rows.where(F.col("label") == k).orderBy(F.xxhash64("text")).limit(per_class)
-        parts.append([r.text for r in chosen.select("text").collect()])
+        chosen = known.where(F.col("label") == k).orderBy(F.xxhash64(doc_id), doc_id).limit(per_class).select(doc_id)
+        found = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id, "left_semi").where(F.col(text).isNotNull())
+        parts.append([r[0] for r in sorted(found.select(text, F.xxhash64(doc_id)).collect(), key=lambda r: r[1])])
     texts = [without_copies(pa.array(p, pa.string())) for p in parts]
     models = train(*(t.slice(0, len(t) * 3 // 4) for t in texts))
     held = [t.slice(len(t) * 3 // 4) for t in texts]
@@ -161,6 +164,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    models = learn_toxicity(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    models = learn_toxicity(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(docs, models).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

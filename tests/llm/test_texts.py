@@ -199,12 +199,12 @@ def test_toxic_words_raise_the_score(spark):
     # "vile" and "scummy" stand in for toxic words in texts made up for this test.
     rows = [(i, prose(i + 100, 60) + " vile scummy" * (i % 2 * 3), i % 2) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    models = toxicity.learn_toxicity(docs.where("doc_id < 150"))
+    models = toxicity.learn_toxicity(docs, docs.where("doc_id < 150"))
     odd = spark.createDataFrame([(-1, None, 0), (-2, "", 0)], docs.schema)
     found = {r.doc_id: r.s for r in docs.union(odd).select("doc_id", toxicity.toxicity(docs, models).alias("s")).collect()}
     assert all((found[i] >= 0.5) == bool(i % 2) for i in range(150, 200))
     assert found[-1] == found[-2] < 0.5
-    assert toxicity.learn_toxicity(docs.where("false")).scores(pa.array(["x"]))[0] < 0.5
+    assert toxicity.learn_toxicity(docs, docs.where("false")).scores(pa.array(["x"]))[0] < 0.5
 
 
 def test_near_vectors_match_brute_force(spark):
