@@ -10,6 +10,7 @@ ever returned as text, never run.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -231,6 +232,40 @@ def _top_k_scorer(items, k: int, dim: int, sort_limit: int = 50_000):
     return score
 
 
+def write_vector_slices(knowledge: DataFrame, dim: int = 64, slice_items: int = 500_000) -> list[str]:
+    """Write the searchable vectors once, in folders of about ``slice_items`` each, and return the folders.
+
+    They lie in the shared checkpoint folder, where every scoring task reads them.
+    """
+    spark = knowledge.sparkSession
+    cands = _candidates(knowledge, dim)
+    count = cands.count()
+    if not count:
+        return []
+    slices = -(-count // slice_items)
+    folder = job_folder(spark, "retrieval")
+    (cands.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)))
+     .write.partitionBy("slice").parquet(folder))
+    present = spark.read.parquet(folder).select("slice").distinct().collect()
+    return [f"{folder}/slice={i}" for i in sorted(r[0] for r in present)]
+
+
+def nearest_items(questions: DataFrame, slices: list[str], k: int = 10, dim: int = 64) -> DataFrame:
+    """The ``k`` best items per question and kind from the folders of ``write_vector_slices``."""
+    spark = questions.sparkSession
+    # A small questions file is one partition; scoring it takes all cores.
+    spread = questions.select("question_id", "question").repartition(spark.sparkContext.defaultParallelism)
+    qvec = embed_text(spread, dim=dim)
+    parts = [qvec.mapInPandas(_top_k_scorer(path, k, dim), HITS_SCHEMA) for path in slices]
+    if not parts:
+        return spark.createDataFrame([], HITS_SCHEMA)
+    if len(parts) == 1:
+        return parts[0]
+    w = Window.partitionBy("question_id", "kind").orderBy(F.desc("score"), "item_id")
+    return (reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int")))
+
+
 def retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10, dim: int = 64,
                        max_broadcast_items: int = 500_000) -> DataFrame:
     """Exact top-k items per question and kind by cosine similarity.
@@ -239,36 +274,14 @@ def retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10,
     smaller item id. Questions without tokens get no hits. Questions stay
     distributed: each partition scores its questions against the candidate
     vectors with a matrix product. The candidates are written once to the
-    shared checkpoint folder, in slices of at most ``max_broadcast_items``
-    (checked by count), and every task reads a slice from there, so nothing
-    passes through the driver. With several slices the per-slice top-k lists
-    are merged, which gives the same exact result.
+    shared checkpoint folder, in slices of about ``max_broadcast_items``,
+    and every task reads a slice from there, so nothing passes through the
+    driver. With several slices the per-slice top-k lists are merged, which
+    gives the same exact result.
     """
-    spark = questions.sparkSession
-    # A small questions file is one partition; scoring it takes all cores.
-    spread = questions.select("question_id", "question").repartition(spark.sparkContext.defaultParallelism)
-    qvec = embed_text(spread, dim=dim)
-    cands = _candidates(knowledge, dim)
-    n = cands.count()
-    slices = max(1, -(-n // max_broadcast_items))
-    folder = job_folder(spark, "retrieval")
-    (cands.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)))
-     .write.partitionBy("slice").parquet(folder))
-    present = sorted(r[0] for r in spark.read.parquet(folder).select("slice").distinct().collect())
-    parts = [qvec.mapInPandas(_top_k_scorer(f"{folder}/slice={i}", k, dim), HITS_SCHEMA) for i in present]
-    if not parts:
-        hits = spark.createDataFrame([], HITS_SCHEMA)
-    elif len(parts) == 1:
-        hits = parts[0]
-    else:
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        w = Window.partitionBy("question_id", "kind").orderBy(F.desc("score"), "item_id")
-        hits = (merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                .withColumn("rank", F.col("rank").cast("int")))
-    content = knowledge.select("item_id", "content")
-    return hits.join(content, "item_id").select("question_id", "kind", "item_id", "score", "rank", "content")
+    hits = nearest_items(questions, write_vector_slices(knowledge, dim, max_broadcast_items), k, dim)
+    return (hits.join(knowledge.select("item_id", "content"), "item_id")
+            .select("question_id", "kind", "item_id", "score", "rank", "content"))
 
 
 def build_prompts(questions: DataFrame, hits: DataFrame, budget: int = 4096) -> DataFrame:

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import knowledge as K
 from ledgerlens.session import job_folder
+from ledgerlens.sources.catalog import as_catalog_columns, spark_catalog_columns
 from ledgerlens.sources.catalog import list_catalog_columns as _list_columns
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.schemas import SALES_TABLES
+from ledgerlens.sources.tables import read_table, table_path
+from ledgerlens.sources.writes import attach_comments, register_external
 
 DIM = 64
 
@@ -78,6 +81,19 @@ def index_catalog_knowledge(spark, tables_dir, output: str | None = None):
     return spark.read.parquet(path).join(items.select("item_id"), "item_id", "left_semi").select(*K.STORE_COLUMNS)
 
 
+def index_live_catalog(spark, tables_dir, database: str = "public", output: str | None = None):
+    """Merge one schema document per sales table, made from the session's own catalog, into the store.
+
+    The tables are registered in ``database`` with their comments first; the merged store is returned.
+    """
+    register_external(spark, database, {t: table_path(tables_dir, t) for t in SALES_TABLES})
+    attach_comments(spark, database)
+    docs = K.schema_documents(as_catalog_columns(spark_catalog_columns(spark, database)), schema=database)
+    items = K.with_embeddings(K.ingest_documents(docs, kind="schema", column="document"), DIM)
+    merged = K.upsert_knowledge(_t(spark, tables_dir, "knowledge"), items)
+    return write_store(merged, output or f"{job_folder(spark, 'knowledge_store')}/store")
+
+
 def train_knowledge_store(spark, tables_dir, output: str | None = None):
     """The indexing entry point: schema documents, examples and DDL, embedded and merged."""
     new = K.with_embeddings(_schema_items(spark, tables_dir).unionByName(_new_items(spark, tables_dir)), DIM)

@@ -36,3 +36,10 @@ def spark_catalog_columns(spark: SparkSession, database: str) -> DataFrame:
         for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table.name}"), start=1):
             rows.append((database, table.name, col.name, pos, col.dataType, col.nullable, col.description))
     return spark.createDataFrame(rows, CATALOG_LISTING)
+
+
+def as_catalog_columns(listing: DataFrame) -> DataFrame:
+    """A column listing under the names of the ``catalog_columns`` table, as schema documents are made from it."""
+    return listing.select("table_schema", "table_name", "column_name", F.col("position").alias("ordinal_position"),
+                          "data_type", F.when(F.col("nullable"), "YES").otherwise("NO").alias("is_nullable"),
+                          F.col("comment").alias("column_comment"))

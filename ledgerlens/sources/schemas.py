@@ -108,6 +108,21 @@ KNOWLEDGE = T.StructType([
     T.StructField("stored_at", T.TimestampNTZType()),
 ])
 
+TRAINED_STORE = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("question", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("stored_at", T.TimestampNTZType()),
+])
+
+REFERENCE_QUESTIONS = T.StructType([
+    T.StructField("reference_id", T.LongType()),
+    T.StructField("question", T.StringType()),
+    T.StructField("expected_sql", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "sellers": SELLERS,
     "customers": CUSTOMERS,
@@ -119,6 +134,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "examples": EXAMPLES,
     "questions": QUESTIONS,
     "knowledge": KNOWLEDGE,
+    "trained_store": TRAINED_STORE,
+    "reference_questions": REFERENCE_QUESTIONS,
 }
 
 # The four sales tables in load order (parents before children).
