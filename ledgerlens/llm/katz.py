@@ -21,8 +21,6 @@ from ledgerlens.llm.tables import release_shuffles, saved
 from ledgerlens.llm.text_arrays import LOWER, blocks, mix, slice_hashes, words
 
 END, START = np.uint64(0x1B873593CC9E2D51), np.uint64(0x85EBCA6BE6546B64)
-#: A pair seen less often is left to backoff, which gets its counts' probability.
-LEAST_PAIR = 2
 #: Counts above this are reliable and keep their full probability.
 DISCOUNTED = 5
 #: Words with at least this share of all tokens go to every task; there cannot be more than its inverse.
@@ -115,23 +113,23 @@ def train(texts: DataFrame) -> Model:
     counted = saved(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "katz_words")
     total, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     release_shuffles(spark)
+    log_p = F.log10((F.col("n") + 0.5) / (total + 0.5 * (kinds + 1)))
+    known = counted.select("word", F.col("n").alias("count"), log_p.alias("log_p"))
     numbers = Observation()
     pairs = texts.select("text").mapInArrow(_count_pairs, "context long, word long, n long")
     # Blocks are tallied already; dealing them out first spares Spark a second, nearly fruitless tally before the exchange.
     pairs = pairs.repartition("context", "word").groupBy("context", "word").agg(F.sum("n").alias("n"))
     pairs = pairs.observe(numbers, *(F.coalesce(F.sum((F.col("n") == c).cast("long")), F.lit(0)).alias(f"seen_{c}") for c in range(1, DISCOUNTED + 2)),
                           F.coalesce(F.sum(F.when(F.col("context") == START.view(np.int64).item(), F.col("n"))), F.lit(0)).alias("texts"))
-    pairs = saved(pairs.where(F.col("n") >= LEAST_PAIR), "katz_counts")
+    pairs = saved(pairs.join(known.drop("count"), "word"), "katz_counts")
     release_shuffles(spark)
 
-    log_p = F.log10((F.col("n") + 0.5) / (total + 0.5 * (kinds + 1)))
-    known = counted.select("word", F.col("n").alias("count"), log_p.alias("log_p"))
     scale = F.lit(1.0)
     for c, discount in enumerate(discounts([numbers.get[f"seen_{c}"] for c in range(1, DISCOUNTED + 2)]), 1):
         scale = F.when(F.col("n") == c, discount).otherwise(scale)
     contexts = known.select(F.col("word").alias("context"), F.col("count").alias("times")).union(
         spark.createDataFrame([(START.view(np.int64).item(), numbers.get["texts"])], "context long, times long"))
-    parts = pairs.withColumn("part", F.col("n") * scale).join(known.drop("count"), "word")
+    parts = pairs.withColumn("part", F.col("n") * scale)
     taken = parts.groupBy("context").agg(F.sum("part").alias("part"), F.sum(F.pow(F.lit(10.0), "log_p")).alias("others"))
     # Half a count more in every context keeps something free even where no pair is discounted.
     share = F.col("part") / (F.col("times") + 0.5)

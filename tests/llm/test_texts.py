@@ -145,7 +145,7 @@ def test_language_model_matches_a_plain_one(docs):
     def word(w):
         return (counts[w] + 0.5) / (total + 0.5 * (kinds + 1))
 
-    kept = {(v, w): scale.get(n, 1) * n / (times[v] + 0.5) for (v, w), n in pairs.items() if n >= 2}
+    kept = {(v, w): scale.get(n, 1) * n / (times[v] + 0.5) for (v, w), n in pairs.items()}
     weight = {v: (1 - sum(p for (a, _), p in kept.items() if a == v)) / (1 - sum(word(b) for a, b in kept if a == v)) for v in times}
     for v in times:
         whole = sum(kept.get((v, w), weight[v] * word(w)) for w in counts) + weight[v] * word("never seen")
