@@ -23,7 +23,7 @@ PAD = 32
 #: Bytes of a piece that are compared at once.
 LOAD = 8
 #: Windows that walk side by side.
-WINDOWS = 4096
+WINDOWS = 512
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _NORMAL = np.where(SPACE, np.uint8(PAD), LOWER)
 
@@ -88,7 +88,7 @@ def _loads(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(np.ascontiguousarray(data).view(), (max(0, len(data) - LOAD + 1), LOAD), (1, 1)).copy().view(np.uint64).ravel()
 
 
-def prepare(ids: list[int], texts: list[str], edit_share: float = 0.08, repetitions: int = 24, samples: int = 4, seed: int = 5) -> Items | None:
+def prepare(ids: list[int], texts: list[str], edit_share: float = 0.08, repetitions: int = 96, samples: int = 4, seed: int = 5) -> Items | None:
     """Cut items into pieces and draw the walks; items under ``4 * LOAD`` bytes are too short to tell and are left out."""
     chosen = [(i, _NORMAL[np.frombuffer(t.encode(), np.uint8)]) for i, t in zip(ids, texts) if t and len(t.encode()) >= 4 * LOAD]
     if not chosen:
@@ -109,8 +109,9 @@ def prepare(ids: list[int], texts: list[str], edit_share: float = 0.08, repetiti
     rows = np.zeros((len(chosen), longest), np.uint8)
     for row, (_, t) in zip(rows, chosen):
         row[:len(t)] = t
-    turns = rng.integers(0, 2, (repetitions, longest, 256), dtype=np.int8)
-    steps = (rng.random((len(chosen), repetitions, samples)) * sizes[:, None, None]).astype(np.int64)
+    # A walk moves on at about every second step, so it takes two steps a byte to see the whole item.
+    turns = rng.integers(0, 2, (repetitions, 2 * longest, 256), dtype=np.int8)
+    steps = (rng.random((len(chosen), repetitions, samples)) * 2 * sizes[:, None, None]).astype(np.int64)
     return Items([i for i, _ in chosen], [t.tobytes() for _, t in chosen], edits, firsts[order], lasts[order], gaps[order],
                  owners[order], places[order], turns, steps, walks(rows, sizes, turns, steps), known)
 

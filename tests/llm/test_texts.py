@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm import bpe, decontamination, katz, language, minhash, repeats, secret_scan, sharding, suffixes, toxicity, vectors
 from ledgerlens.llm.components import components
+from ledgerlens.llm.text_arrays import utf8
 
 WORDS = [a + b for a in "ba ce di fo gu lin mar nos pel qua".split() for b in "ra te si do lum ver nix tal".split()]
 
@@ -182,6 +183,20 @@ def test_edited_benchmark_passages_are_found(spark, empty):
     assert decontamination.find_passages(docs, items.where("false")).count() == 0
 
 
+def test_passages_are_found_wherever_their_edits_lie():
+    texts = [prose(s, 45) for s in range(300, 400)]
+    items = decontamination.prepare(list(range(100)), texts)
+    for part in range(3):
+        edited = []
+        for i, text in enumerate(texts):
+            third, changed = len(text) // 3, list(text)
+            for at in np.random.default_rng(i).choice(third, int(0.08 * len(text)), replace=False):
+                changed[part * third + at] = ["#", "", text[part * third + at] + "#"][at % 3]
+            edited.append("before " + "".join(changed) + " after")
+        found = decontamination.passages(items, *utf8(pa.array(edited)))
+        assert {(text, item) for text, item, *_ in found} >= {(i, i) for i in range(100)}
+
+
 def test_languages_are_told_apart(spark, empty):
     kinds = {"aa": "the cat and then her ship with".split(), "bb": "über straße nicht größe schön zwölf".split()}
     rng = np.random.default_rng(4)
