@@ -5,7 +5,7 @@ equal pieces unchanged, so pieces found in a text mark every window worth a look
 Each window of the item's size is embedded by the CGK random walk, under which
 texts a few edits apart agree at most positions. Windows that agree with their item
 on a sample of positions, in one of several repetitions, are verified by exact edit
-distance.
+distance. Items too short to bear an edit are looked up by hash.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text_arrays import LOWER, SPACE, blocks
+from ledgerlens.llm.text_arrays import LOWER, SPACE, blocks, slice_hashes
 
 PAD = 32
 #: Bytes of a piece that are compared at once.
 LOAD = 8
+#: Items of fewer bytes are only found unedited.
+SHORT = 4 * LOAD
 #: Windows that walk side by side.
 WINDOWS = 512
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +71,7 @@ def edits_within(item: bytes, text: bytes) -> tuple[int, int]:
 class Items:
     """Benchmark items, their pieces by first bytes, and the sampled walks of each repetition."""
 
-    ids: list[int]
+    ids: list[list[int]]    # of all items with the same text
     texts: list[bytes]
     edits: np.ndarray
     firsts: np.ndarray      # sorted first bytes of the pieces
@@ -88,9 +90,19 @@ def _loads(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(np.ascontiguousarray(data).view(), (max(0, len(data) - LOAD + 1), LOAD), (1, 1)).copy().view(np.uint64).ravel()
 
 
-def prepare(ids: list[int], texts: list[str], edit_share: float = 0.08, repetitions: int = 96, samples: int = 4, seed: int = 5) -> Items | None:
-    """Cut items into pieces and draw the walks; items under ``4 * LOAD`` bytes are too short to tell and are left out."""
-    chosen = [(i, _NORMAL[np.frombuffer(t.encode(), np.uint8)]) for i, t in zip(ids, texts) if t and len(t.encode()) >= 4 * LOAD]
+def distinct(ids: list[list[int]], texts: list[str]) -> dict[bytes, list[int]]:
+    """The ids of every text, as it is compared; blank texts are left out."""
+    out: dict[bytes, list[int]] = {}
+    for own, text in zip(ids, texts):
+        data = _NORMAL[np.frombuffer(text.encode(), np.uint8)]
+        if (data != PAD).any():
+            out.setdefault(data.tobytes(), []).extend(own)
+    return out
+
+
+def prepare(items: dict[bytes, list[int]], edit_share: float = 0.08, repetitions: int = 96, samples: int = 4, seed: int = 5) -> Items | None:
+    """Cut the items of at least ``SHORT`` bytes into pieces and draw their walks."""
+    chosen = [(own, np.frombuffer(t, np.uint8)) for t, own in items.items() if len(t) >= SHORT]
     if not chosen:
         return None
     pieces = []
@@ -151,38 +163,73 @@ def passages(items: Items, data: np.ndarray, offsets: np.ndarray) -> list[tuple[
             first, last = max(int(start[k]) - slack, low), min(int(start[k] + size[k]) + slack, high)
             edits, end = edits_within(items.texts[owner[k]], data[first:last].tobytes())
             if edits <= slack:
-                pair = int(text[k]), items.ids[owner[k]]
                 match = edits, first + max(0, end - int(size[k])) - low, first + end - low
-                best[pair] = min(best.get(pair, match), match)
+                for item in items.ids[owner[k]]:
+                    pair = int(text[k]), item
+                    best[pair] = min(best.get(pair, match), match)
     return [(text, item, start, end, edits) for (text, item), (edits, start, end) in sorted(best.items())]
 
 
+def prepare_short(items: dict[bytes, list[int]]) -> dict[int, tuple[np.ndarray, list[list[int]]]]:
+    """The sorted hashes and the ids of the items under ``SHORT`` bytes, by length."""
+    out = {}
+    for size in sorted({len(t) for t in items if len(t) < SHORT}):
+        texts = [t for t in items if len(t) == size]
+        starts = np.arange(len(texts)) * size
+        hashes = slice_hashes(np.frombuffer(b"".join(texts), np.uint8), starts, starts + size)
+        order = np.argsort(hashes)
+        out[size] = hashes[order], [items[texts[k]] for k in order]
+    return out
+
+
+def short_passages(short: dict[int, tuple[np.ndarray, list[list[int]]]], data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """(text, item id, start, end, 0) of the first place of each short item in each text."""
+    data, found = _NORMAL[data], []
+    for size, (hashes, ids) in short.items():
+        starts = np.arange(len(data) - size + 1)
+        own = slice_hashes(data, starts, starts + size)
+        at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+        starts = np.flatnonzero(hashes[at] == own)
+        text = np.searchsorted(offsets, starts, "right") - 1
+        whole = starts + size <= offsets[text + 1]
+        starts, text = starts[whole], text[whole]
+        _, one = np.unique(text * len(hashes) + at[starts], return_index=True)
+        for row, owner, start in zip(text[one].tolist(), at[starts[one]].tolist(), (starts - offsets[text])[one].tolist()):
+            found += [(row, item, start, start + size, 0) for item in ids[owner]]
+    return found
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id", item_id: str = "item_id",
                   item_text: str = "text", at_once: int = 20_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end`` (UTF-8 bytes, about) and ``edits`` of each item found in each document.
 
-    Letters A-Z match in either case and any white space matches any other. Up to
-    ``at_once`` items are sent to the tasks; more items take further passes over the
-    documents. Null and empty texts hold nothing.
+    Letters A-Z match in either case and any white space matches any other. Items with
+    equal texts are all reported. Items under ``SHORT`` bytes match without edits, also
+    inside words; leave them out of ``benchmark`` if chance matches must not count. Up to
+    ``at_once`` texts are sent to the tasks; more take further passes over the
+    documents. Null and blank texts hold nothing.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id long, item_id long, start long, end long, edits int"
     out = spark.createDataFrame([], schema)
-    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null").dropDuplicates(["text"])
+    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null")
+    items = items.groupBy("text").agg(F.collect_list(F.struct("id")).alias("same"))
     slices = -(-items.count() // at_once)
     for k in range(slices):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("id").collect()
-        prepared = prepare([r.id for r in rows], [r.text for r in rows])
-        if prepared is None:
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("text").collect()
+        texts = distinct([[s.id for s in r.same] for r in rows], [r.text for r in rows])
+        if not texts:
             continue
-        shared = spark.sparkContext.broadcast(prepared)
+        shared = spark.sparkContext.broadcast((prepare(texts), prepare_short(texts)))
 
         def search(batches, shared=shared):
+            long, short = shared.value
             for batch in batches:
                 ids, found = batch.column(0), []
                 for first, _, data, offsets in blocks(batch.column(1)):
-                    found += [(ids[first + row].as_py(), *rest) for row, *rest in passages(shared.value, data, offsets)]
+                    here = (passages(long, data, offsets) if long else []) + short_passages(short, data, offsets)
+                    found += [(ids[first + row].as_py(), *rest) for row, *rest in here]
                 columns = list(zip(*found)) or [[]] * 5
                 kinds = [pa.int64()] * 4 + [pa.int32()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "item_id", "start", "end", "edits"])

@@ -183,9 +183,20 @@ def test_edited_benchmark_passages_are_found(spark, empty):
     assert decontamination.find_passages(docs, items.where("false")).count() == 0
 
 
+def test_equal_and_short_benchmark_items_are_all_found(spark):
+    item = prose(50, 40)
+    items = spark.createDataFrame([(1, item), (2, item), (3, item.upper()), (4, "Short One"), (5, "short\tone"), (6, "q7"), (7, " "), (8, "")], "item_id long, text string")
+    texts = [f"{item} end", "a short one, a short one", "short", "one q", "7 q7", None, "é short one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id, r.item_id, r.start) for r in decontamination.find_passages(docs, items).collect())
+    assert found == [(0, 1, 0), (0, 2, 0), (0, 3, 0), (1, 4, 2), (1, 5, 2), (4, 6, 2), (6, 4, 3), (6, 5, 3)]
+    only_short = decontamination.find_passages(docs, items.where("item_id = 6")).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in only_short] == [(4, 6, 2, 4, 0)]
+
+
 def test_passages_are_found_wherever_their_edits_lie():
     texts = [prose(s, 45) for s in range(300, 400)]
-    items = decontamination.prepare(list(range(100)), texts)
+    items = decontamination.prepare(decontamination.distinct([[i] for i in range(100)], texts))
     for part in range(3):
         edited = []
         for i, text in enumerate(texts):
