@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, decontamination, language, minhash, secret_scan
-from ledgerlens.llm.tables import saved
+from ledgerlens.llm.tables import numbered, saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -21,10 +21,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = minhash.near_duplicates(docs)
-    extra = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate class, with its smallest id; ids may repeat."""
+    rows = numbered(docs)
+    classes = minhash.near_duplicates(rows, doc_id="row_key").withColumnRenamed("doc_id", "row_key")
+    classes = saved(classes.join(rows.select("row_key", "doc_id"), "row_key"), "row_classes")
+    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    extra = classes.select("row_key").join(first, "row_key", "left_anti")
+    return rows.join(extra, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

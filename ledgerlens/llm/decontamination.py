@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import numbered
 from ledgerlens.llm.text_arrays import LOWER, SPACE, blocks, slice_hashes
 
 PAD = 32
@@ -239,8 +240,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no benchmark passage, each judged by its own text; ids may repeat."""
+    rows = numbered(docs)
+    holding = find_passages(rows, benchmark, doc_id="row_key").select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(holding, "row_key", "left_anti").select(*docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import job_folder
 
@@ -16,6 +17,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a ``row_key`` of its own for every row, saved so that later reads see the same keys."""
+    return saved(df.withColumn("row_key", F.monotonically_increasing_id()), "numbered_rows")
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished jobs now, not at some later garbage collection."""
     gc.collect()

@@ -22,3 +22,14 @@ def test_pipeline_stages_take_an_empty_table(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    one, two, three = ("the first text has these words", "another text says something else", "a third text stands beside a passage")
+    docs = spark.createDataFrame([(5, one), (5, one), (7, one), (7, two), (8, three), (8, item)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert sorted(map(tuple, kept.collect())) == sorted([(5, one), (7, two), (8, three), (8, item)])
+    clean = corpus_pipeline.drop_benchmark_passages(spark, kept, folder)
+    assert sorted(map(tuple, clean.collect())) == sorted([(5, one), (7, two), (8, three)])
