@@ -10,26 +10,17 @@ ever returned as text, never run.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.text import blank_to_null, hashed_embedding, item_id, word_count
-from ledgerlens.session import checkpoint_root, job_folder
+from ledgerlens.operators.search import candidates, nearest_items, nearest_items_in_cells
 
 ITEM_COLUMNS = ("item_id", "kind", "question", "content")
 STORE_COLUMNS = ITEM_COLUMNS + ("embedding",)
-HITS_SCHEMA = T.StructType([
-    T.StructField("question_id", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("item_id", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("rank", T.IntegerType()),
-])
 
 
 def schema_documents(catalog_columns: DataFrame, schema: str = "public") -> DataFrame:
@@ -112,176 +103,33 @@ def upsert_knowledge(existing: DataFrame, new: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def _candidates(knowledge: DataFrame, dim: int) -> DataFrame:
-    emb = F.col("embedding")
-    return (knowledge.where(emb.isNotNull() & (F.size(emb) == dim))
-            .where(F.exists(emb, lambda x: x != 0))
-            .select("item_id", "kind", "embedding"))
+def retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10, dim: int = 64, **blocks: int) -> DataFrame:
+    """Exact top-k items per question and kind by cosine similarity.
 
+    Scores are rounded half away from zero to six places; ties go to the
+    smaller item id. Questions without tokens get no hits.
+    """
+    return _with_content(nearest_items(_vectors(questions, dim), candidates(knowledge, dim), k, **blocks), knowledge)
 
-def _row_ranker(sort_limit: int = 50_000):
-    """Build a function ranking each row of a score matrix.
 
-    The returned function takes scores (rows x items, columns in item-id order,
-    -inf for items that are not candidates) and ``take``, and returns flat
-    arrays (row, column, score, rank) of each row's best ``take`` candidates by
-    score, ties going to the smaller column. Rows up to ``sort_limit`` wide use
-    one stable sort; wider rows keep only the items reaching the take-th score
-    before sorting. It is built by a factory so it ships to executors by value.
-    """
-    def rank_rows(scores: np.ndarray, take: int):
-        n_rows, width = scores.shape
-        take = min(take, width)
-        if take == 0 or n_rows == 0:
-            empty = np.zeros(0, dtype=np.int64)
-            return empty, empty, np.zeros(0), empty
-        if width <= sort_limit:
-            cols = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-            rows = np.repeat(np.arange(n_rows), take)
-            cols = cols.ravel()
-            ranks = np.tile(np.arange(1, take + 1), n_rows)
-        else:
-            part = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-            thr = np.take_along_axis(scores, part, axis=1).min(axis=1)
-            rows, cols = np.nonzero((scores >= thr[:, None]) & np.isfinite(scores))
-            order = np.lexsort((cols, -scores[rows, cols], rows))
-            rows, cols = rows[order], cols[order]
-            starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-            ranks = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)])) + 1
-            keep = ranks <= take
-            rows, cols, ranks = rows[keep], cols[keep], ranks[keep]
-        vals = scores[rows, cols]
-        found = np.isfinite(vals)
-        return rows[found], cols[found], vals[found], ranks[found]
-
-    return rank_rows
-
-
-def _table_loader():
-    """Build a function that reads a Parquet folder into pandas inside a task.
-
-    Executors read shared storage directly, so vectors never pass through the
-    driver. Plain paths, ``file:`` paths and filesystem URIs are accepted.
-    """
-    def load(path: str) -> pd.DataFrame:
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-        if path.startswith("file:"):
-            path = path[len("file:"):]
-            while path.startswith("//"):
-                path = path[1:]
-        if "://" in path:
-            filesystem, inner = pafs.FileSystem.from_uri(path)
-            return pq.read_table(inner, filesystem=filesystem).to_pandas()
-        return pq.read_table(path).to_pandas()
-
-    return load
-
-
-def _top_k_scorer(items, k: int, dim: int, sort_limit: int = 50_000):
-    """Build a per-partition function scoring question vectors against ``items``.
-
-    ``items`` is a pandas frame or the path of a Parquet folder that each task
-    reads itself. Rows of up to ``sort_limit`` items are ranked with one stable
-    sort; wider rows are first cut down to the items reaching the k-th score.
-    """
-    rank_rows = _row_ranker(sort_limit)
-    load = _table_loader()
-
-    def prepare(frame: pd.DataFrame) -> list:
-        by_kind = []
-        for kind, grp in frame.sort_values("item_id").groupby("kind", sort=True):
-            mat = np.vstack(grp["embedding"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-            mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-            by_kind.append((kind, grp["item_id"].to_numpy(), mat))
-        return by_kind
-
-    prepared = prepare(items) if isinstance(items, pd.DataFrame) else None
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_kind = prepared if prepared is not None else prepare(load(items))
-
-        def round6(x):
-            # six places, halves away from zero
-            return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
-
-        for batch in batches:
-            keep = [(qid, v) for qid, v in zip(batch["question_id"].to_numpy(), batch["embedding"])
-                    if v is not None and len(v) == dim]
-            frames = []
-            if keep:
-                qids = np.array([q for q, _ in keep], dtype=np.int64)
-                mat_q = np.vstack([np.asarray(v, dtype=np.float64) for _, v in keep])
-                norms = np.linalg.norm(mat_q, axis=1)
-                qids, mat_q = qids[norms > 0], mat_q[norms > 0] / norms[norms > 0, None]
-                for kind, ids, mat in by_kind:
-                    take = min(k, len(ids))
-                    step = max(1, 4_000_000 // len(ids))
-                    for lo in range(0, len(qids), step):
-                        scores = round6(mat_q[lo:lo + step] @ mat.T)
-                        rows, cols, vals, ranks = rank_rows(scores, take)
-                        frames.append(pd.DataFrame({
-                            "question_id": qids[lo:lo + step][rows], "kind": kind, "item_id": ids[cols],
-                            "score": vals, "rank": ranks.astype(np.int32)}))
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-            else:
-                yield pd.DataFrame({"question_id": pd.Series(dtype="int64"), "kind": pd.Series(dtype=object),
-                                    "item_id": pd.Series(dtype=object), "score": pd.Series(dtype="float64"),
-                                    "rank": pd.Series(dtype="int32")})
-    return score
-
-
-def write_vector_slices(knowledge: DataFrame, dim: int = 64, slice_items: int = 500_000) -> list[str]:
-    """Write the searchable vectors once, in folders of about ``slice_items`` each, and return the folders.
-
-    They lie in the shared checkpoint folder, where every scoring task reads them.
-    """
-    spark = knowledge.sparkSession
-    cands = _candidates(knowledge, dim)
-    count = cands.count()
-    if not count:
-        return []
-    slices = -(-count // slice_items)
-    folder = job_folder(spark, "retrieval")
-    (cands.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)))
-     .write.partitionBy("slice").parquet(folder))
-    present = spark.read.parquet(folder).select("slice").distinct().collect()
-    return [f"{folder}/slice={i}" for i in sorted(r[0] for r in present)]
-
-
-def nearest_items(questions: DataFrame, slices: list[str], k: int = 10, dim: int = 64) -> DataFrame:
-    """The ``k`` best items per question and kind from the folders of ``write_vector_slices``."""
-    spark = questions.sparkSession
-    # A small questions file is one partition; scoring it takes all cores.
-    spread = questions.select("question_id", "question").repartition(spark.sparkContext.defaultParallelism)
-    qvec = embed_text(spread, dim=dim)
-    parts = [qvec.mapInPandas(_top_k_scorer(path, k, dim), HITS_SCHEMA) for path in slices]
-    if not parts:
-        return spark.createDataFrame([], HITS_SCHEMA)
-    if len(parts) == 1:
-        return parts[0]
-    w = Window.partitionBy("question_id", "kind").orderBy(F.desc("score"), "item_id")
-    return (reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int")))
-
-
-def retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10, dim: int = 64,
-                       max_broadcast_items: int = 500_000) -> DataFrame:
-    """Exact top-k items per question and kind by cosine similarity.
+def _vectors(questions: DataFrame, dim: int) -> DataFrame:
+    """Question vectors; a small questions file is one partition, but embedding it takes all cores."""
+    spread = questions.select("question_id", "question").repartition(questions.sparkSession.sparkContext.defaultParallelism, "question_id")
+    return embed_text(spread, dim=dim)
 
-    Scores are rounded half away from zero to six places; ties go to the
-    smaller item id. Questions without tokens get no hits. Questions stay
-    distributed: each partition scores its questions against the candidate
-    vectors with a matrix product. The candidates are written once to the
-    shared checkpoint folder, in slices of about ``max_broadcast_items``,
-    and every task reads a slice from there, so nothing passes through the
-    driver. With several slices the per-slice top-k lists are merged, which
-    gives the same exact result.
+
+def _with_content(hits: DataFrame, knowledge: DataFrame) -> DataFrame:
+    return hits.join(knowledge.select("item_id", "content"), "item_id").select("question_id", "kind", "item_id", "score", "rank", "content")
+
+
+def approx_retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10, dim: int = 64, groups: int | None = None,
+                              inside: float = 0.99) -> DataFrame:
+    """Top-k items per question and kind, compared only with groups of similar items that may hold them.
+
+    Every hit has its exact score. Items far outside their own group may be missed; ``inside``
+    sets how few (see ``nearest_items_in_cells``). Vectors with clear clusters need few comparisons.
     """
-    hits = nearest_items(questions, write_vector_slices(knowledge, dim, max_broadcast_items), k, dim)
-    return (hits.join(knowledge.select("item_id", "content"), "item_id")
-            .select("question_id", "kind", "item_id", "score", "rank", "content"))
+    return _with_content(nearest_items_in_cells(_vectors(questions, dim), candidates(knowledge, dim), k, groups, inside), knowledge)
 
 
 def build_prompts(questions: DataFrame, hits: DataFrame, budget: int = 4096) -> DataFrame:
@@ -336,164 +184,6 @@ def generate_sql(prompts: DataFrame, generator: Callable[[pd.Series], pd.Series]
     return prompts.select("question_id", "prompt").mapInPandas(run, "question_id long, sql string")
 
 
-def _unit(col: str) -> F.Column:
-    arr = F.transform(F.col(col), lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda s, x: s + x * x))
-    return F.transform(arr, lambda x: x / norm)
-
-
-def _ivf_scorer(filed, centers: np.ndarray, probes: int, k: int, dim: int):
-    """Per-partition function: score questions against the items of their nearest cells.
-
-    ``filed`` is a pandas frame or the path of a Parquet folder that each task
-    reads itself. For a batch of questions, the nearest cells come from one
-    product with the cell centres. Each cell's items are then scored, in one
-    product, against only the questions that probe it; items outside a
-    question's cells stay -inf and are never ranked.
-    """
-    rank_rows = _row_ranker()
-    load = _table_loader()
-
-    def prepare(frame: pd.DataFrame) -> list:
-        kinds = []
-        for kind, grp in frame.sort_values("item_id").groupby("kind", sort=True):
-            mat = np.vstack(grp["v"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-            cells = grp["cell"].to_numpy()
-            by_cell = {int(c): np.flatnonzero(cells == c) for c in np.unique(cells)}
-            kinds.append((kind, grp["item_id"].to_numpy(), mat, by_cell))
-        return kinds
-
-    prepared = prepare(filed) if isinstance(filed, pd.DataFrame) else None
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kinds = prepared if prepared is not None else prepare(load(filed))
-
-        def round6(x):
-            # six places, halves away from zero
-            return np.sign(x) * np.floor(np.abs(x) * 1e6 + 0.5) / 1e6
-
-        for batch in batches:
-            keep = [(qid, v) for qid, v in zip(batch["question_id"].to_numpy(), batch["embedding"])
-                    if v is not None and len(v) == dim]
-            frames = []
-            if keep:
-                qids = np.array([q for q, _ in keep], dtype=np.int64)
-                mat_q = np.vstack([np.asarray(v, dtype=np.float64) for _, v in keep])
-                norms = np.linalg.norm(mat_q, axis=1)
-                qids, mat_q = qids[norms > 0], mat_q[norms > 0] / norms[norms > 0, None]
-                probed = np.argsort(-(mat_q @ centers.T), axis=1, kind="stable")[:, :probes]
-                member = np.zeros((len(qids), len(centers)), dtype=bool)
-                member[np.arange(len(qids))[:, None], probed] = True
-                for kind, ids, mat, by_cell in kinds:
-                    step = max(1, 4_000_000 // len(ids))
-                    for lo in range(0, len(qids), step):
-                        q, m = mat_q[lo:lo + step], member[lo:lo + step]
-                        scores = np.full((len(q), len(ids)), -np.inf)
-                        for cell, cols in by_cell.items():
-                            who = np.flatnonzero(m[:, cell])
-                            if len(who):
-                                scores[np.ix_(who, cols)] = round6(q[who] @ mat[cols].T)
-                        rows, cols, vals, ranks = rank_rows(scores, k)
-                        frames.append(pd.DataFrame({
-                            "question_id": qids[lo:lo + step][rows], "kind": kind, "item_id": ids[cols],
-                            "score": vals, "rank": ranks.astype(np.int32)}))
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-            else:
-                yield pd.DataFrame({"question_id": pd.Series(dtype="int64"), "kind": pd.Series(dtype=object),
-                                    "item_id": pd.Series(dtype=object), "score": pd.Series(dtype="float64"),
-                                    "rank": pd.Series(dtype="int32")})
-    return score
-
-
-def approx_retrieve_knowledge(questions: DataFrame, knowledge: DataFrame, k: int = 10, dim: int = 64,
-                              cells: int | None = None, probes: int | None = None,
-                              target_recall: float = 0.95, calibration_questions: int = 300,
-                              max_broadcast_items: int = 500_000, seed: int = 7) -> DataFrame:
-    """Top-k items per question and kind from an inverted-file nearest-neighbour search.
-
-    Candidate vectors are clustered into ``cells`` groups with Spark ML's
-    k-means (cosine distance). Each question visits its ``probes`` nearest
-    cells and scores only the items filed there, exactly, so the work per
-    question is a fraction probes / cells of the exact search. Every hit is a
-    real candidate with its exact score, ranked by score, then item id.
-
-    Without ``probes``, the number of cells to visit is calibrated: a random
-    sample of about ``calibration_questions`` questions is searched exactly,
-    and the smallest probe count whose recall on that sample reaches
-    ``target_recall`` is used for all questions. Vectors with clear cluster
-    structure need few probes; unstructured vectors need most cells.
-
-    When the filed index passes the ``max_broadcast_items`` check it is
-    written to the shared checkpoint folder and every task reads it from
-    there; a larger index is searched with a join of questions to the items of
-    their probed cells instead.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    spark = questions.sparkSession
-    cands = _candidates(knowledge, dim).select("item_id", "kind", _unit("embedding").alias("v"))
-    n = cands.count()
-    if n == 0:
-        return spark.createDataFrame([], HITS_SCHEMA).withColumn("content", F.lit(None).cast("string"))
-    cells = min(cells or max(1, int(round(n ** 0.5))), n)
-    feats = cands.withColumn("features", array_to_vector("v"))
-    model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=10).fit(feats)
-    filed = model.transform(feats).select("item_id", "kind", "v", F.col("prediction").alias("cell"))
-    checkpoint_root(spark)
-    filed = filed.checkpoint(eager=True)
-    centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
-    qvec = embed_text(questions.select("question_id", "question"), dim=dim)
-    index = None
-    if n <= max_broadcast_items:
-        index = f"{job_folder(spark, 'retrieval')}/filed"
-        filed.write.parquet(index)
-
-    def search(qv: DataFrame, nearest: int) -> DataFrame:
-        if index is not None:
-            return qv.mapInPandas(_ivf_scorer(index, centers, nearest, k, dim), HITS_SCHEMA)
-
-        @F.pandas_udf(T.ArrayType(T.IntegerType()))
-        def nearest_cells(vectors: pd.Series) -> pd.Series:
-            return pd.Series([np.argsort(-(centers @ np.asarray(v, dtype=np.float64)), kind="stable")[:nearest]
-                              .astype(int).tolist() for v in vectors])
-
-        unit_q = (qv.where(F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0))
-                  .select("question_id", _unit("embedding").alias("q")))
-        probed = unit_q.select("question_id", "q", F.explode(nearest_cells("q")).alias("cell"))
-        scored = (probed.join(filed, "cell")
-                  .select("question_id", "kind", "item_id",
-                          F.round(F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0.0),
-                                              lambda s, x: s + x), 6).alias("score")))
-        w = Window.partitionBy("question_id", "kind").orderBy(F.desc("score"), "item_id")
-        return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                .withColumn("rank", F.col("rank").cast("int")))
-
-    if probes is None:
-        total = questions.count()
-        fraction = min(1.0, calibration_questions / max(total, 1))
-        sample_q = questions.sample(fraction=fraction, seed=seed).select("question_id", "question").persist()
-        truth = retrieve_knowledge(sample_q, knowledge, k=k, dim=dim,
-                                   max_broadcast_items=max_broadcast_items).persist()
-        sample_v = qvec.join(sample_q.select("question_id"), "question_id", "left_semi").persist()
-        # Recall can only grow with more probes: binary search the levels.
-        levels = sorted({max(1, -(-cells * i // 8)) for i in range(1, 9)})
-        lo, hi = 0, len(levels) - 1
-        while lo < hi:
-            mid = (lo + hi) // 2
-            if recall_at_k(truth, search(sample_v, levels[mid])) >= target_recall:
-                hi = mid
-            else:
-                lo = mid + 1
-        probes = levels[lo]
-        for df in (sample_q, truth, sample_v):
-            df.unpersist()
-    hits = search(qvec, min(probes, cells))
-    return (hits.join(knowledge.select("item_id", "content"), "item_id")
-            .select("question_id", "kind", "item_id", "score", "rank", "content"))
-
-
 def recall_at_k(exact: DataFrame, approx: DataFrame) -> float:
     """Mean share of each (question, kind)'s exact top-k items that the approximate result returns."""
     e = exact.select("question_id", "kind", "item_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import job_folder
 from ledgerlens.sources.schemas import SCHEMAS
 
 
@@ -80,6 +81,13 @@ def read_table(spark: SparkSession, source: str, name: str, *,
     return conform(df, schema, name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so that nothing before it runs again."""
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several tables of one source, keyed by name."""
     return {name: read_table(spark, source, name) for name in names}

@@ -11,6 +11,7 @@ import pytest
 import regex
 
 from ledgerlens.operators import knowledge as K
+from ledgerlens.operators import search
 from ledgerlens.plans import knowledge as jobs
 from ledgerlens.sources.tables import read_table
 
@@ -141,13 +142,12 @@ def test_retrieve_knowledge_is_exact(spark, sf):
             assert got[key][1] == pytest.approx(score, abs=2e-6)
 
 
-def test_retrieve_in_slices_equals_single_pass(spark, sf):
+def test_retrieve_in_blocks_equals_single_pass(spark, sf):
     questions = read_table(spark, sf, "questions")
     knowledge = read_table(spark, sf, "knowledge")
     one = sorted(tuple(r) for r in K.retrieve_knowledge(questions, knowledge, k=5).collect())
-    sliced = sorted(tuple(r) for r in K.retrieve_knowledge(questions, knowledge, k=5,
-                                                             max_broadcast_items=17).collect())
-    assert one == sliced
+    blocked = K.retrieve_knowledge(questions, knowledge, k=5, question_block=50, item_block=17)
+    assert one == sorted(tuple(r) for r in blocked.collect())
 
 
 def test_build_prompts_budget(spark):
@@ -233,48 +233,41 @@ def test_generator_gets_prompts_and_sql_is_text(spark):
     assert got[2] == "QUESTION: B"
 
 
-def test_wide_rows_rank_like_a_full_sort():
-    import pandas as pd
+def test_equal_scores_go_to_the_smaller_item_id(spark):
     rng = np.random.default_rng(3)
-    # made-up vectors for the test, with exact duplicates to force ties
-    vecs = rng.normal(size=(40, 8))
-    vecs[10] = vecs[3]
-    vecs[20] = vecs[3]
-    items = pd.DataFrame({"item_id": [f"i{j:03d}" for j in range(40)], "kind": ["ddl"] * 25 + ["example"] * 15,
-                          "embedding": [list(v) for v in vecs]})
-    batch = pd.DataFrame({"question_id": [1, 2, 3], "embedding": [list(vecs[3]), list(rng.normal(size=8)), None]})
-    full = next(K._top_k_scorer(items, 5, 8)(iter([batch])))
-    wide = next(K._top_k_scorer(items, 5, 8, sort_limit=1)(iter([batch])))
-    assert full.to_dict("records") == wide.to_dict("records")
-    top = full[(full.question_id == 1) & (full.kind == "ddl")]
-    assert list(top.item_id[:3]) == ["i003", "i010", "i020"]
-
-
-def test_approx_join_path_above_the_broadcast_bound(spark, sf):
+    vectors = rng.normal(size=(40, 8))
+    vectors[[10, 20]] = vectors[3]
+    items = spark.createDataFrame([(f"i{j:03d}", "ddl" if j < 25 else "example", v.tolist()) for j, v in enumerate(vectors)],
+                                  "item_id string, kind string, embedding array<float>")
+    asked = spark.createDataFrame([(1, vectors[3].tolist()), (2, rng.normal(size=8).tolist()), (3, None), (4, [0.0] * 8)],
+                                  "question_id long, embedding array<float>")
+    whole = search.nearest_items(asked, items, 5).collect()
+    assert [r.item_id for r in sorted(whole, key=lambda r: r["rank"]) if r.question_id == 1 and r.kind == "ddl"][:3] == ["i003", "i010", "i020"]
+    assert {(r.question_id, r.kind, r["rank"]) for r in whole} == {(q, kind, n) for q in (1, 2) for kind in ("ddl", "example") for n in range(1, 6)}
+    assert sorted(whole) == sorted(search.nearest_items(asked, items, 5, question_block=1, item_block=4).collect())
+    assert search.nearest_items(asked, items.where("false"), 5).count() == search.nearest_items(asked.where("false"), items, 5).count() == 0
+
+
+def test_clustered_items_are_found_with_few_comparisons(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(30, 16))
+    vectors = centres[np.arange(3000) % 30] + rng.normal(size=(3000, 16)) * 0.05
+    items = spark.createDataFrame([(f"i{j:04d}", "ddl", v.tolist()) for j, v in enumerate(vectors)], "item_id string, kind string, embedding array<float>")
+    asked = spark.createDataFrame([(i, (centres[i % 30] + rng.normal(size=16) * 0.05).tolist()) for i in range(200)],
+                                  "question_id long, embedding array<float>")
+    compared = []
+    meet = search.meet_in_cells
+
+    def counted(questions, stock, k):
+        compared.append(questions.select("question_id", "cell").join(stock.select("item_id", "cell"), "cell").count())
+        return meet(questions, stock, k)
+
+    monkeypatch.setattr(search, "meet_in_cells", counted)
+    exact = sorted(search.nearest_items(asked, items, 10).collect())
+    assert sorted(search.nearest_items_in_cells(asked, items, 10, groups=60, inside=1.0).collect()) == exact
+    assert sum(compared) < 0.2 * 3000 * 200
+
+
+def test_search_in_cells_without_items(spark, sf):
     questions = read_table(spark, sf, "questions")
-    knowledge = read_table(spark, sf, "knowledge")
-    exact = K.retrieve_knowledge(questions, knowledge, k=10).persist()
-    joined = K.approx_retrieve_knowledge(questions, knowledge, k=10, max_broadcast_items=5).persist()
-    assert K.recall_at_k(exact, joined) >= 0.9
-    brute = {(r.question_id, r.item_id): r.score for r in
-             K.retrieve_knowledge(questions, knowledge, k=10_000).select("question_id", "item_id", "score").collect()}
-    rows = joined.collect()
-    assert rows
-    for r in rows:
-        assert brute[(r.question_id, r.item_id)] == pytest.approx(r.score, abs=1e-9)
-    ranks = {}
-    for r in rows:
-        ranks.setdefault((r.question_id, r.kind), []).append(r.rank)
-    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
-
-
-def test_task_loader_reads_plain_and_file_paths(tmp_path):
-    import pandas as pd
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-    folder = tmp_path / "items"
-    folder.mkdir()
-    pq.write_table(pa.table({"item_id": ["a", "b"], "kind": ["ddl", "ddl"]}), folder / "part-0.parquet")
-    load = K._table_loader()
-    for path in (str(folder), f"file:{folder}", f"file://{folder}"):
-        assert load(path).equals(pd.DataFrame({"item_id": ["a", "b"], "kind": ["ddl", "ddl"]}))
+    assert K.approx_retrieve_knowledge(questions, read_table(spark, sf, "knowledge").where("false")).count() == 0
