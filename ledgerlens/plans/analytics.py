@@ -2,7 +2,8 @@
 Parquet tables and runs one report with its standard parameters.
 
 Every job takes ``(spark, tables_dir)`` and returns a lazy DataFrame, so a
-caller decides whether to show, collect or write the result.
+caller decides whether to show, collect or write the result. In place of the
+folder it also takes the tables themselves, as a dictionary by name.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from ledgerlens.sources.tables import read_table
 AS_OF = "2024-12-31"
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+def _t(spark: SparkSession, tables_dir: str | dict[str, DataFrame], name: str) -> DataFrame:
+    return tables_dir[name] if isinstance(tables_dir, dict) else read_table(spark, tables_dir, name)
 
 
 def top_sellers(spark, tables_dir):
