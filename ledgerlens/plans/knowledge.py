@@ -1,35 +1,48 @@
 """Runnable knowledge-pipeline jobs: indexing and question answering.
 
-Stores are written as Parquet partitioned by kind into a new folder per run,
-under the session's shared checkpoint folder unless a path is given; the
-previous store stays readable until the new one is complete, and a rerun with
-the same inputs writes the same rows.
+A store is kept in parts, each partitioned by kind, in a folder of its own per run or in a
+given one. There, a later run finds the newest store and rewrites only the parts that new
+items belong to; the previous store stays readable, and the same items again change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.operators import knowledge as K
 from ledgerlens.session import job_folder
 from ledgerlens.sources.catalog import as_catalog_columns, spark_catalog_columns
 from ledgerlens.sources.catalog import list_catalog_columns as _list_columns
-from ledgerlens.sources.schemas import SALES_TABLES
+from ledgerlens.sources.parts import PartedTable, by_hash
+from ledgerlens.sources.schemas import KNOWLEDGE, SALES_TABLES
 from ledgerlens.sources.tables import read_table, table_path
 from ledgerlens.sources.writes import attach_comments, register_external
 
 DIM = 64
+STORE_PARTS = 16
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def write_store(store: DataFrame, path: str) -> DataFrame:
-    """Write a knowledge store partitioned by kind and return it, read back."""
-    store.select(*K.STORE_COLUMNS).write.mode("overwrite").partitionBy("kind").parquet(path)
-    return store.sparkSession.read.parquet(path).select(*K.STORE_COLUMNS)
+def knowledge_store(spark: SparkSession, root: str) -> PartedTable:
+    """The knowledge store kept under ``root``; its ``read`` gives the newest complete one."""
+    schema = T.StructType([KNOWLEDGE[name] for name in K.STORE_COLUMNS])
+    return PartedTable(spark, root, schema, by_hash(STORE_PARTS, "item_id"), inner=("kind",))
+
+
+def update_store(spark: SparkSession, tables_dir: str, items: DataFrame, output: str | None) -> DataFrame:
+    """Merge ``items`` into the store under ``output`` and return it; a new one starts with the ``knowledge`` table."""
+    store = knowledge_store(spark, output or f"{job_folder(spark, 'knowledge_store')}/store")
+    if store.exists():
+        same = ["item_id", "embedding"]
+        store.update(items.join(store.beside(items).select(*same), same, "left_anti"), K.upsert_knowledge)
+    else:
+        store.update(K.upsert_knowledge(_t(spark, tables_dir, "knowledge"), items), lambda _, rows: rows)
+    return store.read()
 
 
 def list_catalog_columns(spark, tables_dir):
@@ -66,8 +79,7 @@ def _new_items(spark, tables_dir) -> DataFrame:
 def upsert_knowledge(spark, tables_dir, output: str | None = None):
     """Merge ingested examples and DDL into the stored knowledge and write the new store."""
     new = K.with_embeddings(_new_items(spark, tables_dir), DIM)
-    merged = K.upsert_knowledge(_t(spark, tables_dir, "knowledge"), new)
-    return write_store(merged, output or f"{job_folder(spark, 'knowledge_store')}/store")
+    return update_store(spark, tables_dir, new, output)
 
 
 def index_catalog_knowledge(spark, tables_dir, output: str | None = None):
@@ -76,9 +88,7 @@ def index_catalog_knowledge(spark, tables_dir, output: str | None = None):
     Returns the items built in this run; the merged store is written beside it.
     """
     items = K.with_embeddings(_schema_items(spark, tables_dir), DIM)
-    path = output or f"{job_folder(spark, 'knowledge_store')}/store"
-    write_store(K.upsert_knowledge(_t(spark, tables_dir, "knowledge"), items), path)
-    return spark.read.parquet(path).join(items.select("item_id"), "item_id", "left_semi").select(*K.STORE_COLUMNS)
+    return update_store(spark, tables_dir, items, output).join(items.select("item_id"), "item_id", "left_semi").select(*K.STORE_COLUMNS)
 
 
 def index_live_catalog(spark, tables_dir, database: str = "public", output: str | None = None):
@@ -88,17 +98,15 @@ def index_live_catalog(spark, tables_dir, database: str = "public", output: str
     """
     register_external(spark, database, {t: table_path(tables_dir, t) for t in SALES_TABLES})
     attach_comments(spark, database)
-    docs = K.schema_documents(as_catalog_columns(spark_catalog_columns(spark, database)), schema=database)
+    docs = K.schema_documents(as_catalog_columns(spark_catalog_columns(spark, database, SALES_TABLES)), schema=database)
     items = K.with_embeddings(K.ingest_documents(docs, kind="schema", column="document"), DIM)
-    merged = K.upsert_knowledge(_t(spark, tables_dir, "knowledge"), items)
-    return write_store(merged, output or f"{job_folder(spark, 'knowledge_store')}/store")
+    return update_store(spark, tables_dir, items, output)
 
 
 def train_knowledge_store(spark, tables_dir, output: str | None = None):
     """The indexing entry point: schema documents, examples and DDL, embedded and merged."""
     new = K.with_embeddings(_schema_items(spark, tables_dir).unionByName(_new_items(spark, tables_dir)), DIM)
-    merged = K.upsert_knowledge(_t(spark, tables_dir, "knowledge"), new)
-    return write_store(merged, output or f"{job_folder(spark, 'knowledge_store')}/store")
+    return update_store(spark, tables_dir, new, output)
 
 
 def retrieve_knowledge(spark, tables_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,15 @@ def list_catalog_columns(catalog_columns: DataFrame, schema: str = "public") ->
                     F.col("column_comment").alias("comment")))
 
 
-def spark_catalog_columns(spark: SparkSession, database: str) -> DataFrame:
-    """The same listing built from Spark's catalog for one database.
+def spark_catalog_columns(spark: SparkSession, database: str, tables: Iterable[str] | None = None) -> DataFrame:
+    """The same listing built from Spark's catalog for one database, or for some of its ``tables``.
 
     Spark has no information_schema; this reads table and column metadata on
     the driver, which holds only the catalog, never table rows.
     """
     rows = []
     for table in spark.catalog.listTables(database):
-        if table.tableType == "TEMPORARY":
+        if table.tableType == "TEMPORARY" or tables is not None and table.name not in tables:
             continue
         for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table.name}"), start=1):
             rows.append((database, table.name, col.name, pos, col.dataType, col.nullable, col.description))
