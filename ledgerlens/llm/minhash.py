@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
@@ -24,6 +24,10 @@ BANDS, ROWS = 36, 7
 COORDINATES = BANDS * ROWS
 #: Darts expected per text in the first throw; few coordinates then stay empty.
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
+#: Texts whose darts are thrown together; a short text takes as many darts as a long one.
+TOGETHER = 512
+#: By how much the leaders of a bucket grow from one round of comparisons to the next.
+MORE_LEADERS = 4
 SKETCH = "struct<same:bigint,bands:array<bigint>,b0:bigint,b1:bigint,b2:bigint,b3:bigint>"
 _STEP, _COORDINATE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -89,7 +93,8 @@ def signatures(units: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 def _sketch(texts: pa.Array) -> pa.Array:
     same, bands, bits = [], [], []
-    for first, last, data, offsets in blocks(texts):
+    runs = (run for first in range(0, len(texts), TOGETHER) for run in blocks(texts.slice(first, TOGETHER)))
+    for first, last, data, offsets in runs:
         units, owner = shingles(data, offsets)
         total = np.zeros(last - first + 1, np.uint64)
         np.add.at(total, owner, mix(units + _STEP))
@@ -138,9 +143,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text", doc
     """``doc_id`` and ``class_id`` (the smallest id of its class) for every row of ``docs``.
 
     A class joins all texts linked by pairs of similarity ``least`` or more. Texts with
-    equal shingles are one text from the start. Each band bucket first links its members
-    to its smallest one; members that remain in different classes are then compared with
-    one another, unless their signature bits already rule a link out. A null text counts
+    equal shingles are one text from the start. Members of a band bucket are compared with a
+    few leaders of it, then with more and more, but only across classes, and unless their signature
+    bits already rule a link out. So a large group of near copies soon becomes one class, and in the end
+    no two members in different classes are left uncompared. A null text counts
     as empty, and all texts without words form one class.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -154,17 +160,26 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text", doc
     links = saved(_verified(stars, docs, least), "minhash_links")
     roots = components(links)
 
-    named = buckets.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    mixed = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
-    rest = named.join(mixed, "band", "left_semi").join(groups.select("id", "b0", "b1", "b2", "b3"), "id")
-    other = rest.select("band", *(F.col(c).alias(f"other_{c}") for c in rest.columns if c != "band"))
-    differing = sum((F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"other_b{i}"))) for i in range(4)), F.lit(0))
-    # Bits of unlike coordinates agree half the time; the margin is four standard deviations.
-    likely = differing <= COORDINATES * ((1 - least) / 2 + 4 * np.sqrt((1 - least) / 2 / COORDINATES))
-    pairs = rest.join(other, (rest.band == other.band) & (F.col("root") < F.col("other_root")) & likely)
-    more = saved(_verified(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), docs, least), "minhash_links")
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    leaders = 1
+    while True:
+        named = buckets.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+        mixed = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+        mixed = saved(mixed.where((F.col("low") != F.col("high")) & (F.col("n") > leaders)).select("band"), "minhash_mixed")
+        if mixed.isEmpty():
+            break
+        rest = named.join(mixed, "band", "left_semi").join(groups.select("id", "b0", "b1", "b2", "b3"), "id")
+        place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
+        leading = rest.withColumn("place", place).where(F.col("place") <= leaders * MORE_LEADERS).where(F.col("place") > leaders)
+        leading = leading.select("band", *(F.col(c).alias(f"other_{c}") for c in rest.columns if c != "band"))
+        differing = sum((F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"other_b{i}"))) for i in range(4)), F.lit(0))
+        # Bits of unlike coordinates agree half the time; the margin is four standard deviations.
+        likely = differing <= COORDINATES * ((1 - least) / 2 + 4 * np.sqrt((1 - least) / 2 / COORDINATES))
+        pairs = rest.join(leading, "band").where((F.col("root") != F.col("other_root")) & likely)
+        more = saved(_verified(pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct(), docs, least), "minhash_links")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = components(links)
+        leaders *= MORE_LEADERS
     classes = groups.select("same", "id").join(roots, "id", "left").select("same", F.coalesce("root", "id").alias("class_id"))
     return sketched.select(F.col("id").alias("doc_id"), "same").join(classes, "same").select("doc_id", "class_id")
 

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from ledgerlens.session import job_folder
 
 
+#: Rows buffered by each writing task, in bytes; whole texts would otherwise fill an executor's memory.
+ROW_GROUP = 32 << 20
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the session's checkpoint folder, and read back."""
     path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

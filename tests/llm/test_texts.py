@@ -85,9 +85,8 @@ def weighted(text: str | None) -> collections.Counter:
     return collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4)) or collections.Counter([tuple(words)] if words else [])
 
 
-def test_near_duplicates_match_brute_force(spark, empty):
-    texts = [t for t in ODD if t is None or "\x1c" not in t] + [prose(s, 80) for s in range(20, 30)]
-    texts += [" ".join(w if i != 7 * s else "changed" for i, w in enumerate(prose(20, 80).split())) for s in range(1, 9)]
+def plain_classes(texts: list[str | None]) -> dict[int, int]:
+    """Smallest linked text number of each text, by comparing all pairs."""
     sets = [weighted(t) for t in texts]
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
@@ -96,11 +95,38 @@ def test_near_duplicates_match_brute_force(spark, empty):
             if a == sets[j] or shared >= 0.8 * (a.total() + sets[j].total() - shared):
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = [new if r == old else r for r in root]
+    return dict(enumerate(root))
+
+
+def test_near_duplicates_match_brute_force(spark, empty):
+    texts = [t for t in ODD if t is None or "\x1c" not in t] + [prose(s, 80) for s in range(20, 30)]
+    texts += [" ".join(w if i != 7 * s else "changed" for i, w in enumerate(prose(20, 80).split())) for s in range(1, 9)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.doc_id: r.class_id for r in minhash.near_duplicates(docs).collect()} == dict(enumerate(root))
+    assert {r.doc_id: r.class_id for r in minhash.near_duplicates(docs).collect()} == plain_classes(texts)
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(150):
+        words = prose(60, 150).split()
+        for at in rng.choice(150, 1 + i % 3, replace=False):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+    compared = []
+    verified = minhash._verified
+
+    def counted(pairs, docs, least):
+        compared.append(pairs.count())
+        return verified(pairs, docs, least)
+
+    monkeypatch.setattr(minhash, "_verified", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in minhash.near_duplicates(docs).collect()} == plain_classes(texts)
+    assert sum(compared) < 150 * 149 / 2 / 3
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id a", "id + 1 b").union(spark.createDataFrame([(100, 99), (99, 99)], "a long, b long"))
     assert {r.id: r.root for r in components(links).collect()} == {i: 0 for i in range(61)} | {99: 99, 100: 99}
