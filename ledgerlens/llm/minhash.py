@@ -143,11 +143,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text", doc
     """``doc_id`` and ``class_id`` (the smallest id of its class) for every row of ``docs``.
 
     A class joins all texts linked by pairs of similarity ``least`` or more. Texts with
-    equal shingles are one text from the start. Members of a band bucket are compared with a
-    few leaders of it, then with more and more, but only across classes, and unless their signature
-    bits already rule a link out. So a large group of near copies soon becomes one class, and in the end
-    no two members in different classes are left uncompared. A null text counts
-    as empty, and all texts without words form one class.
+    equal shingles are one text from the start. In each band bucket, members outside its main
+    class are compared with a few members of that class, then with more and more, and at last
+    with everyone in another class, unless their signature bits already rule a link out. So a large
+    group of near copies soon becomes one class, and no pair in different classes is left uncompared.
+    A null text counts as empty, and all texts without words form one class.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     sketched = saved(docs.select("id", F.arrow_udf(_sketch, SKETCH)("text").alias("s")).select("id", "s.*"), "minhash_sketches")
@@ -163,23 +163,25 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text", doc
     leaders = 1
     while True:
         named = buckets.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        mixed = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-        mixed = saved(mixed.where((F.col("low") != F.col("high")) & (F.col("n") > leaders)).select("band"), "minhash_mixed")
+        classes = named.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+            F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("classes"), F.sum("n").alias("n"))
+        # A bucket is done once its members outside the main class have met all others.
+        mixed = saved(classes.where((F.col("classes") > 1) & (F.col("n") > leaders)).select("band", "main"), "minhash_mixed")
         if mixed.isEmpty():
             break
-        rest = named.join(mixed, "band", "left_semi").join(groups.select("id", "b0", "b1", "b2", "b3"), "id")
-        place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
-        leading = rest.withColumn("place", place).where(F.col("place") <= leaders * MORE_LEADERS).where(F.col("place") > leaders)
-        leading = leading.select("band", *(F.col(c).alias(f"other_{c}") for c in rest.columns if c != "band"))
+        leaders *= MORE_LEADERS
+        rest = named.join(mixed, "band").join(groups.select("id", "b0", "b1", "b2", "b3"), "id")
+        place = F.row_number().over(Window.partitionBy("band").orderBy(F.col("root") != F.col("main"), "id"))
+        leading = rest.withColumn("place", place).where(F.col("place") <= leaders)
+        leading = leading.select("band", *(F.col(c).alias(f"other_{c}") for c in rest.columns if c not in ("band", "main")))
         differing = sum((F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"other_b{i}"))) for i in range(4)), F.lit(0))
         # Bits of unlike coordinates agree half the time; the margin is four standard deviations.
         likely = differing <= COORDINATES * ((1 - least) / 2 + 4 * np.sqrt((1 - least) / 2 / COORDINATES))
-        pairs = rest.join(leading, "band").where((F.col("root") != F.col("other_root")) & likely)
+        pairs = rest.where("root != main").join(leading, "band").where((F.col("root") != F.col("other_root")) & likely)
         more = saved(_verified(pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct(), docs, least), "minhash_links")
         if not more.isEmpty():
             links = links.union(more)
             roots = components(links)
-        leaders *= MORE_LEADERS
     classes = groups.select("same", "id").join(roots, "id", "left").select("same", F.coalesce("root", "id").alias("class_id"))
     return sketched.select(F.col("id").alias("doc_id"), "same").join(classes, "same").select("doc_id", "class_id")
 
