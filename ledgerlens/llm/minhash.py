@@ -25,7 +25,9 @@ COORDINATES = BANDS * ROWS
 #: Darts expected per text in the first throw; few coordinates then stay empty.
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 #: Texts whose darts are thrown together; a short text takes as many darts as a long one.
-TOGETHER = 512
+TOGETHER = 256
+#: Bytes of text hashed together; several arrays of eight bytes each go with every one.
+BLOCK = 1 << 19
 #: By how much the leaders of a bucket grow from one round of comparisons to the next.
 MORE_LEADERS = 4
 SKETCH = "struct<same:bigint,bands:array<bigint>,b0:bigint,b1:bigint,b2:bigint,b3:bigint>"
@@ -93,7 +95,7 @@ def signatures(units: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 def _sketch(texts: pa.Array) -> pa.Array:
     same, bands, bits = [], [], []
-    runs = (run for first in range(0, len(texts), TOGETHER) for run in blocks(texts.slice(first, TOGETHER)))
+    runs = (run for first in range(0, len(texts), TOGETHER) for run in blocks(texts.slice(first, TOGETHER), BLOCK))
     for first, last, data, offsets in runs:
         units, owner = shingles(data, offsets)
         total = np.zeros(last - first + 1, np.uint64)
@@ -118,7 +120,7 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Exact weighted Jaccard similarity of the shingles of each pair of texts."""
     sides = []
     for texts in (left, right):
-        parts = [(units, owner + first) for first, _, data, offsets in blocks(texts) for units, owner in [shingles(data, offsets)]]
+        parts = [(units, owner + first) for first, _, data, offsets in blocks(texts, BLOCK) for units, owner in [shingles(data, offsets)]]
         sides.append([np.concatenate(p) for p in zip(*parts)] if parts else [np.zeros(0, np.uint64), np.zeros(0, np.int64)])
     sizes = sum(np.bincount(owner, minlength=len(left)) for _, owner in sides)
     keyed = np.sort(np.concatenate([mix(units + mix(owner.astype(np.uint64))) for units, owner in sides]))

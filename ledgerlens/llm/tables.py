@@ -11,7 +11,7 @@ from ledgerlens.session import job_folder
 
 
 #: Rows buffered by each writing task, in bytes; whole texts would otherwise fill an executor's memory.
-ROW_GROUP = 32 << 20
+ROW_GROUP = 16 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
