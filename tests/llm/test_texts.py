@@ -259,6 +259,19 @@ def test_toxic_words_raise_the_score(spark):
     assert toxicity.learn_toxicity(docs, docs.where("false")).scores(pa.array(["x"]))[0] < 0.5
 
 
+def test_insults_are_known_in_new_forms_and_as_phrases():
+    # Made up for this test: "vilk..." stands in for an insult with ever new endings, the phrase for one of ordinary words.
+    phrase = " ".join(WORDS[:3])
+    texts = [prose(i + 900, 80) for i in range(600)]
+    forms = pa.array([f"{t} vilk{WORDS[i % 70]}, and vilk{WORDS[i * 7 % 70]}{i}" for i, t in enumerate(texts[:200])])
+    phrases = pa.array([f"{t} {phrase} {prose(i, 9)} {phrase}" for i, t in enumerate(texts[200:400])])
+    ordinary = pa.array(texts[400:])
+    for toxic in (forms, phrases):
+        models = toxicity.fit(ordinary.slice(0, 150), toxic.slice(0, 150), (1, 1))
+        assert np.mean(models.scores(toxic.slice(150)) >= 0.5) >= 0.9
+        assert np.mean(models.scores(ordinary.slice(150)) >= 0.5) <= 0.1
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     rows = rng.normal(size=(300, 8))
