@@ -5,7 +5,7 @@ id's hash. Equal texts are thus neighbours. Splitters are found by counting the
 exact bytes below candidate keys over all partitions, and candidates are refined
 only where a splitter is still outside its tolerance. Rows then move once.
 Coarse candidates lie between texts, so equal texts part only where one group of
-them is too large for the tolerance.
+them is too large to stay together.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from ledgerlens.session import job_folder
 
 KEY_BITS = 63
 TEXT_BITS = 40
+#: Share of an equal part by which a splitter may miss its target to keep equal texts together.
+TOGETHER = 0.01
 #: Bits of the key that tell candidates apart, round by round.
 ROUNDS = (12, 24, TEXT_BITS, 52, KEY_BITS)
 
@@ -34,8 +36,9 @@ def find_splitters(keyed: DataFrame, parts: int, tolerance: float) -> list[tuple
     """``parts - 1`` pairs of (first key above the splitter, rows below it).
 
     ``keyed`` has ``key`` and ``size``. A splitter is accepted once the bytes below it
-    are within ``tolerance`` of an equal part's bytes from its target; the last round
-    takes the nearest key there is.
+    are within ``tolerance`` of an equal part's bytes from its target, or within
+    ``TOGETHER`` once only a group of equal texts is left to divide; the last round takes
+    the nearest key there is.
     """
     total = keyed.agg(F.sum("size")).first()[0] or 0
     targets = [total * i / parts for i in range(1, parts)]
@@ -55,11 +58,12 @@ def find_splitters(keyed: DataFrame, parts: int, tolerance: float) -> list[tuple
             cells.setdefault(cell[0] >> (bits - before), []).append(cell)
         sums = {p: (list(accumulate((c[1] for c in own), initial=0)), list(accumulate((c[2] for c in own), initial=0))) for p, own in cells.items()}
         still = {}
+        allowed = (max(tolerance, TOGETHER) if bits == TEXT_BITS else tolerance) * total / parts
         for i, (prefix, bytes_below, rows_below) in open_at.items():
             own, (sizes, rows) = cells[prefix], sums[prefix]
             at = min(max(bisect_right(sizes, targets[i] - bytes_below) - 1, 0), len(own) - 1)
             near = min((at, at + 1), key=lambda j: abs(bytes_below + sizes[j] - targets[i]))
-            if abs(bytes_below + sizes[near] - targets[i]) <= tolerance * total / parts or bits == KEY_BITS:
+            if abs(bytes_below + sizes[near] - targets[i]) <= allowed or bits == KEY_BITS:
                 edge = own[near][0] if near < len(own) else own[-1][0] + 1
                 found[i] = (edge << (KEY_BITS - bits), rows_below + rows[near])
             else:
