@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.suffixes import suffix_array
-from ledgerlens.llm.tables import saved
+from ledgerlens.llm.tables import release_shuffles, saved
 from ledgerlens.llm.text_arrays import blocks, mix
 
 LENGTH = 50
@@ -156,15 +156,19 @@ def _anchor_map(repeats: DataFrame) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``id``, ``start`` and ``end`` of repeated byte runs of ``docs`` (``id``, ``text``); runs may overlap."""
+    """``id``, ``mark``, ``start`` and ``end`` of repeated byte runs of ``docs`` (``id``, ``mark``, ``text``); runs may overlap.
+
+    ``mark`` is an integer that tells apart different texts under one id.
+    """
     keys = docs.select("text").mapInArrow(_anchor_keys, "anchor long")
     repeats = saved(keys.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_anchors")
+    release_shuffles(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_anchor_map(repeats))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for first, _, data, offsets in blocks(batch.column(1)):
+            ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for first, _, data, offsets in blocks(batch.column(2)):
                 key, at, text = anchors(data, offsets)
                 place = (key & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
                 hit = (shared.value[place >> 3] >> (7 - (place & 7)) & 1).astype(bool)
@@ -175,17 +179,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 ends = np.cumsum(size)
                 joined = data[np.repeat(start - ends + size, size) + np.arange(size.sum())]
                 around = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(joined)])
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[first + text]), pa.array(start - offsets[text]), around],
-                                                 names=["anchor", "id", "start", "around"])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[first + text]), pa.array(marks[first + text]), pa.array(start - offsets[text]), around],
+                                                 names=["anchor", "id", "mark", "start", "around"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             ids, start = table.column("id").to_numpy(), table.column("start").to_numpy()
             row, first, last = _covered(table.column("around").combine_chunks(), table.column("anchor").to_numpy(), ids)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(start[row] + first), pa.array(start[row] + last)], names=["id", "start", "end"])
+            mark = table.column("mark").to_numpy()[row]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(mark), pa.array(start[row] + first), pa.array(start[row] + last)],
+                                             names=["id", "mark", "start", "end"])
 
-    around = docs.select("id", "text").mapInArrow(gather, "anchor long, id long, start long, around binary")
-    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "id long, start long, end long")
+    around = docs.select("id", "mark", "text").mapInArrow(gather, "anchor long, id long, mark int, start long, around binary")
+    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "id long, mark int, start long, end long")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -230,12 +236,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
     A byte goes if a 50-byte string around it also starts in a document with a smaller
     id, judged on the texts as given. Null texts count as empty. Ids must be whole
-    numbers; rows that share an id count as one document.
+    numbers. Rows that share an id do not repeat each other, and each is cut by its own text.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    spans = repeated_spans(docs).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.hash(text).alias("mark"))
+    spans = repeated_spans(docs).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rest = F.arrow_udf(_without, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")("text", "spans")
-    return docs.join(spans, "id", "left").select(F.col("id").alias("doc_id"), rest.alias("rest")).select("doc_id", "rest.*")
+    return docs.join(spans, ["id", "mark"], "left").select(F.col("id").alias("doc_id"), rest.alias("rest")).select("doc_id", "rest.*")
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
