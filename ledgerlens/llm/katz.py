@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import release_shuffles, saved
+from ledgerlens.llm.tables import release_shuffles, saved, saved_for_a_while
 from ledgerlens.llm.text_arrays import LOWER, blocks, mix, slice_hashes, words
 
 END, START = np.uint64(0x1B873593CC9E2D51), np.uint64(0x85EBCA6BE6546B64)
@@ -115,30 +115,30 @@ def train(texts: DataFrame) -> Model:
     release_shuffles(spark)
     log_p = F.log10((F.col("n") + 0.5) / (total + 0.5 * (kinds + 1)))
     known = counted.select("word", F.col("n").alias("count"), log_p.alias("log_p"))
-    numbers = Observation()
-    pairs = texts.select("text").mapInArrow(_count_pairs, "context long, word long, n long")
     # Blocks are tallied already; dealing them out first spares Spark a second, nearly fruitless tally before the exchange.
+    pairs = texts.select("text").mapInArrow(_count_pairs, "context long, word long, n long")
     pairs = pairs.repartition("context", "word").groupBy("context", "word").agg(F.sum("n").alias("n"))
-    pairs = pairs.observe(numbers, *(F.coalesce(F.sum((F.col("n") == c).cast("long")), F.lit(0)).alias(f"seen_{c}") for c in range(1, DISCOUNTED + 2)),
-                          F.coalesce(F.sum(F.when(F.col("context") == START.view(np.int64).item(), F.col("n"))), F.lit(0)).alias("texts"))
-    pairs = saved(pairs.join(known.drop("count"), "word"), "katz_counts")
+    start = START.view(np.int64).item()
+    with saved_for_a_while(pairs.join(known.select("word", F.col("log_p").cast("float")), "word"), "katz_counts") as pairs:
+        release_shuffles(spark)
+        *seen, begun = pairs.agg(*(F.count_if(F.col("n") == c) for c in range(1, DISCOUNTED + 2)),
+                                 F.coalesce(F.sum(F.when(F.col("context") == start, F.col("n"))), F.lit(0))).first()
+        part = F.col("n") * F.lit(1.0)
+        for c, discount in enumerate(discounts(seen), 1):
+            part = F.when(F.col("n") == c, c * discount).otherwise(part)
+        contexts = known.select(F.col("word").alias("context"), F.col("count").alias("times")).union(
+            spark.createDataFrame([(start, begun)], "context long, times long"))
+        taken = pairs.groupBy("context").agg(F.sum(part).alias("part"), F.sum(F.pow(F.lit(10.0), "log_p")).alias("others"))
+        # Half a count more in every context keeps something free even where no pair is discounted.
+        free = 1 - F.col("part") / (F.col("times") + 0.5)
+        weights = contexts.join(taken, "context").select("context", "times", F.log10(free / (1 - F.col("others"))).alias("log_weight"))
+        weights = saved(weights, "katz_weights")
+        release_shuffles(spark)
+        gain = F.log10(part / (F.col("times") + 0.5)) - F.col("log_weight") - F.col("log_p")
+        key = F.arrow_udf(lambda context, word: _long(pair_key(context.to_numpy().view(np.uint64), word.to_numpy().view(np.uint64))), "bigint")
+        stored = saved(pairs.join(weights, "context").select(key("context", "word").alias("key"), gain.cast("float").alias("gain")), "katz_pairs")
     release_shuffles(spark)
-
-    scale = F.lit(1.0)
-    for c, discount in enumerate(discounts([numbers.get[f"seen_{c}"] for c in range(1, DISCOUNTED + 2)]), 1):
-        scale = F.when(F.col("n") == c, discount).otherwise(scale)
-    contexts = known.select(F.col("word").alias("context"), F.col("count").alias("times")).union(
-        spark.createDataFrame([(START.view(np.int64).item(), numbers.get["texts"])], "context long, times long"))
-    parts = pairs.withColumn("part", F.col("n") * scale)
-    taken = parts.groupBy("context").agg(F.sum("part").alias("part"), F.sum(F.pow(F.lit(10.0), "log_p")).alias("others"))
-    # Half a count more in every context keeps something free even where no pair is discounted.
-    share = F.col("part") / (F.col("times") + 0.5)
-    weights = contexts.join(taken, "context").select("context", "times", F.log10((1 - share) / (1 - F.col("others"))).alias("log_weight"))
-    weights = saved(weights, "katz_weights")
-    gains = parts.join(weights, "context").select("context", "word", (F.log10(share) - F.col("log_weight") - F.col("log_p")).alias("gain"))
-    key = F.arrow_udf(lambda context, word: _long(pair_key(context.to_numpy().view(np.uint64), word.to_numpy().view(np.uint64))), "bigint")
-    stored = saved(gains.select(key("context", "word").alias("key"), "gain"), "katz_pairs")
-    every = known.select("word", "count", "log_p").union(spark.createDataFrame([(START.view(np.int64).item(), 0, 0.0)], "word long, count long, log_p double"))
+    every = known.select("word", "count", "log_p").union(spark.createDataFrame([(start, 0, 0.0)], "word long, count long, log_p double"))
     every = every.join(weights.select(F.col("context").alias("word"), "log_weight"), "word", "left")
     model = Model(saved(every.select(F.col("word").alias("key"), "count", "log_p", F.coalesce("log_weight", F.lit(0.0)).alias("log_weight")), "katz_words"), stored, total, kinds)
     release_shuffles(spark)
@@ -168,8 +168,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """``id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10) for every row of ``docs`` (``id``, ``text``).
 
     Common words are summed where the text is read. The rest of a text's words and
-    pairs meet the stored tables by key, once per text, and their sums come back.
+    pairs meet the stored tables by key, once per text, and their sums come back. Rows
+    that share an id are scored one by one.
     """
+    docs = docs.select("id", F.xxhash64("id", "text").alias("row"), "text")
     common = model.words.where((F.col("count") >= model.total * COMMON_SHARE) | (F.col("count") == 0)).orderBy("key").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "log_p", "log_weight")), _pair_map(model.pairs)))
 
@@ -181,17 +183,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, log_p, log_weight, _ = shared.value
         for batch in batches:
-            for first, last, data, offsets in blocks(batch.column(1)):
+            for first, last, data, offsets in blocks(batch.column(2)):
                 context, token, text = tokens(data, offsets)
                 at, here = looked_up(token)
                 before, ready = looked_up(context)
                 sums = [np.bincount(text, w, last - first) for w in (np.ones(len(text)), here, np.where(here, log_p[at], 0), np.where(ready, log_weight[before], 0))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), *(pa.array(s) for s in sums)], names=["id", "tokens", "known", "base", "weight"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, last - first) for c in (0, 1)), *(pa.array(s) for s in sums)], names=["id", "row", "tokens", "known", "base", "weight"])
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value[3]
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            rows = batch.column(0).to_numpy()
             for first, _, data, offsets in blocks(batch.column(1)):
                 context, token, text = tokens(data, offsets)
                 rare = ~looked_up(token)[1]
@@ -200,24 +202,27 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 hit = (bits[place >> 3] >> (7 - (place & 7)) & 1).astype(bool)
                 for kind, key, owner in ((0, token[rare], text[rare]), (1, pair[hit], text[hit])):
                     _, one, count = np.unique(mix(key + mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[first + owner[one]]), _long(key[one]), pa.array(count.astype(np.int32)), pa.array(np.full(len(one), bool(kind)))],
-                                                     names=["id", "key", "n", "pair"])
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[first + owner[one]]), _long(key[one]), pa.array(count.astype(np.int32)), pa.array(np.full(len(one), bool(kind)))],
+                                                     names=["row", "key", "n", "pair"])
 
-    local = docs.select("id", "text").mapInArrow(read, "id long, tokens double, known double, base double, weight double")
-    rows = docs.select("id", "text").mapInArrow(rest, "id long, key long, n int, pair boolean")
+    local = docs.mapInArrow(read, "id long, row long, tokens double, known double, base double, weight double")
+    rows = docs.select("row", "text").mapInArrow(rest, "row long, key long, n int, pair boolean")
     # Every word is the context of exactly one token, so its weight counts as often as the word occurs.
-    words_met = rows.where("not pair").join(model.words, "key", "left").groupBy("id").agg(
+    words_met = rows.where("not pair").join(model.words, "key", "left").groupBy("row").agg(
         F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("known_rare"),
         F.sum(F.col("n") * F.coalesce("log_p", F.lit(model.unknown))).alias("base_rare"),
         F.sum(F.col("n") * F.coalesce("log_weight", F.lit(0.0))).alias("weight_rare"))
-    pairs_met = rows.where("pair").join(model.pairs, "key").groupBy("id").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
+    pairs_met = rows.where("pair").join(model.pairs, "key").groupBy("row").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
+
+    # Rows equal in id and text were summed together, so each takes its share.
+    copies = F.count("*").over(Window.partitionBy("row"))
 
     def or_zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0.0))
+        return F.coalesce(F.col(name) / copies, F.lit(0.0))
 
     base = F.col("base") + or_zero("base_rare")
-    return local.join(words_met, "id", "left").join(pairs_met, "id", "left").select(
-        "id", F.col("tokens").cast("long").alias("n_tokens"), (F.col("known") + or_zero("known_rare")).cast("long").alias("n_known"),
+    return local.join(words_met, "row", "left").join(pairs_met, "row", "left").select(
+        "id", F.col("tokens").cast("long").alias("n_tokens"), F.round(F.col("known") + or_zero("known_rare")).cast("long").alias("n_known"),
         base.alias("base_score"), (base + F.col("weight") + or_zero("weight_rare") + or_zero("gain")).alias("score"))
 
 

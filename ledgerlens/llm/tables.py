@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,26 @@ ROW_GROUP = 16 << 20
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the session's checkpoint folder, and read back."""
-    path = job_folder(df.sparkSession, name)
+    return _written(df, job_folder(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def saved_for_a_while(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``saved``, but the new folder is removed when the block ends; nothing read later may depend on it."""
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a ``row_key`` of its own for every row, saved so that later reads see the same keys."""
     return saved(df.withColumn("row_key", F.monotonically_increasing_id()), "numbered_rows")

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import bpe, decontamination, katz, language, minhash, repeats, secret_scan, sharding, suffixes, toxicity, vectors
@@ -80,6 +81,17 @@ def test_one_text_in_every_row_still_splits_evenly(spark):
     assert len({(r.shard, r.slot) for r in rows}) == 4000
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = [prose(i % 700, 20 + i % 90) if i % 3 else "copied " * 40 + str(i % 70) for i in range(6000)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4).collect()
+    shards, sizes = collections.defaultdict(set), collections.Counter()
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) <= 1.03 * min(sizes.values())
+
+
 def weighted(text: str | None) -> collections.Counter:
     words = (text or "").split()
     return collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4)) or collections.Counter([tuple(words)] if words else [])
@@ -183,6 +195,23 @@ def test_language_model_matches_a_plain_one(docs):
         assert rows[i].score == pytest.approx(sum(math.log10(kept.get((v, w)) or weight.get(v, 1) * word(w)) for v, w in zip(["start", *own], own)))
 
 
+def test_rows_sharing_an_id_are_scored_and_cut_one_by_one(docs, empty):
+    model = katz.train(docs)
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    alone = {r.id: r[1:] for r in katz.score(texts, model).collect()}
+    shared = texts.where("id in (4, 10, 13, 14)").withColumn("id", F.lit(1)).unionAll(texts.where("id in (4, 5)"))
+    together = sorted(r[1:] for r in katz.score(shared, model).collect())
+    for row, expected in zip(together, sorted(alone[i] for i in (4, 10, 13, 14, 4, 5)), strict=True):
+        assert row == pytest.approx(expected)
+    nothing = katz.train(empty)
+    assert katz.score(texts.where("false"), model).count() == 0
+    assert [r.n_known for r in katz.score(texts.where("id = 4"), nothing).collect()] == [0]
+    first, second = prose(31, 40), prose(32, 40)
+    rows = docs.sparkSession.createDataFrame([(1, first), (2, second), (2, "new " + first), (2, second), (3, second)], "doc_id long, text string")
+    kept = sorted((r.doc_id, r.kept.decode()) for r in repeats.remove_repeats(rows).collect())
+    assert kept == sorted([(1, first), (2, second), (2, "new "), (2, second), (3, "")])
+
+
 def test_secrets_keep_pattern_matches_and_learn_their_format(spark, empty):
     # Credentials made up for this test.
     digest = [hashlib.md5(str(i).encode()).hexdigest() for i in range(310)]
