@@ -22,12 +22,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate class, with its smallest id; ids may repeat."""
-    rows = numbered(docs)
-    classes = minhash.near_duplicates(rows, doc_id="row_key").withColumnRenamed("doc_id", "row_key")
-    classes = saved(classes.join(rows.select("row_key", "doc_id"), "row_key"), "row_classes")
-    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
-    extra = classes.select("row_key").join(first, "row_key", "left_anti")
-    return rows.join(extra, "row_key", "left_anti").select(*docs.columns)
+    rows, key = numbered(docs)
+    classes = minhash.near_duplicates(rows, doc_id=key).withColumnRenamed("doc_id", key)
+    classes = saved(classes.join(rows.select(key, "doc_id"), key), "row_classes")
+    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select(f"first.{key}")
+    extra = classes.select(key).join(first, key, "left_anti")
+    return rows.join(extra, key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

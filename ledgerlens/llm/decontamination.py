@@ -241,9 +241,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, each judged by its own text; ids may repeat."""
-    rows = numbered(docs)
-    holding = find_passages(rows, benchmark, doc_id="row_key").select(F.col("doc_id").alias("row_key")).distinct()
-    return rows.join(holding, "row_key", "left_anti").select(*docs.columns)
+    rows, key = numbered(docs)
+    holding = find_passages(rows, benchmark, doc_id=key).select(F.col("doc_id").alias(key)).distinct()
+    return rows.join(holding, key, "left_anti").select(*docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,9 +38,15 @@ def saved_for_a_while(df: DataFrame, name: str) -> Iterator[DataFrame]:
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a ``row_key`` of its own for every row, saved so that later reads see the same keys."""
-    return saved(df.withColumn("row_key", F.monotonically_increasing_id()), "numbered_rows")
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a key of its own for every row, and that column's name, which ``df`` does not use.
+
+    The rows are saved, so that later reads see the same keys.
+    """
+    key = "row_key"
+    while key in {name.lower() for name in df.columns}:
+        key += "_"
+    return saved(df.withColumn(key, F.monotonically_increasing_id()), "numbered_rows"), key
 
 
 def release_shuffles(spark: SparkSession) -> None:

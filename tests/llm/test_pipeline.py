@@ -33,3 +33,11 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark, data_root):
     assert sorted(map(tuple, kept.collect())) == sorted([(5, one), (7, two), (8, three), (8, item)])
     clean = corpus_pipeline.drop_benchmark_passages(spark, kept, folder)
     assert sorted(map(tuple, clean.collect())) == sorted([(5, one), (7, two), (8, three)])
+
+
+def test_a_column_named_like_the_row_key_survives(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.createDataFrame([(1, "some words that stand once", 77), (2, "some words that stand once", 78)], "doc_id long, text string, row_key int")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_passages):
+        docs = stage(spark, docs, folder)
+        assert [tuple(r) for r in docs.collect()] == [(1, "some words that stand once", 77)]
