@@ -271,3 +271,34 @@ def test_clustered_items_are_found_with_few_comparisons(spark, monkeypatch):
 def test_search_in_cells_without_items(spark, sf):
     questions = read_table(spark, sf, "questions")
     assert K.approx_retrieve_knowledge(questions, read_table(spark, sf, "knowledge").where("false")).count() == 0
+
+
+def test_a_question_travels_once_however_many_cells_it_visits(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Vectors without clusters, so that a question visits most cells.
+    items = spark.createDataFrame([(f"i{j:04d}", "ddl" if j % 3 else "schema", v.tolist()) for j, v in enumerate(rng.normal(size=(600, 16)))],
+                                  "item_id string, kind string, embedding array<float>")
+    asked = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(40, 16)))], "question_id long, embedding array<float>")
+    sent, meet = [], search._meet
+
+    def counted(questions, *others):
+        sent.append(questions.count())
+        return meet(questions, *others)
+
+    exact = sorted(search.nearest_items(asked, items, 5).collect())
+    monkeypatch.setattr(search, "_meet", counted)
+    assert sorted(search.nearest_items_in_cells(asked, items, 5, groups=20, inside=1.0).collect()) == exact
+    assert len(sent) == 2 and max(sent) <= 40
+
+
+def test_the_best_items_are_found_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(search, "ITEM_STEP", 100)
+    monkeypatch.setattr(search, "HELD", 300)
+    rng = np.random.default_rng(6)
+    items, questions = rng.integers(-2, 3, size=(950, 6)) + 0.25, rng.integers(-2, 3, size=(70, 6)) + 0.25
+    items, questions = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (items, questions))
+    best = search._Best(questions, items, np.arange(950), 4)
+    best.compare(np.arange(70), 0, 950)
+    best.pick()
+    scores = np.floor(np.abs(questions @ items.T) * 1e6 + 0.5) / 1e6 * np.sign(questions @ items.T)
+    assert best.item.reshape(70, 4).tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :4].tolist()
