@@ -302,3 +302,21 @@ def test_the_best_items_are_found_piece_by_piece(monkeypatch):
     best.pick()
     scores = np.floor(np.abs(questions @ items.T) * 1e6 + 0.5) / 1e6 * np.sign(questions @ items.T)
     assert best.item.reshape(70, 4).tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :4].tolist()
+
+
+def test_questions_of_one_wording_are_searched_once(spark, monkeypatch):
+    # made-up questions and items for the test
+    questions = spark.createDataFrame([(1, "Total de vendas"), (2, "total  de VENDAS?"), (3, "estoque"), (4, None), (5, " ? ")], "question_id long, question string")
+    items = spark.createDataFrame([("a", "example", "total de vendas", "SELECT 1"), ("b", "example", "estoque baixo", "SELECT 2")],
+                                  "item_id string, kind string, question string, content string")
+    searched, search_all = [], K.nearest_items
+
+    def counted(asked, *others, **blocks):
+        searched.append(asked.count())
+        return search_all(asked, *others, **blocks)
+
+    monkeypatch.setattr(K, "nearest_items", counted)
+    got = {(r.question_id, r["rank"]): (r.item_id, r.content) for r in K.retrieve_knowledge(questions, K.with_embeddings(items)).collect()}
+    assert got == {(1, 1): ("a", "SELECT 1"), (1, 2): ("b", "SELECT 2"), (2, 1): ("a", "SELECT 1"), (2, 2): ("b", "SELECT 2"),
+                   (3, 1): ("b", "SELECT 2"), (3, 2): ("a", "SELECT 1")}
+    assert searched == [2]
