@@ -24,6 +24,8 @@ POOL = 64
 BEAM = 16
 #: A neighbour is dropped if another is this many times closer to it than the vector is.
 ALPHA = 1.2
+#: Numbers that a search holds at once in one table, whatever the size of a shard or the length of a list.
+HELD = 1 << 22
 MADE = pa.schema([("id", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])
 
 
@@ -51,8 +53,9 @@ def neighbour_lists(rows: np.ndarray) -> np.ndarray:
     n, small = len(rows), rows.astype(np.float32)
     pool = min(POOL, n - 1)
     lists = np.full((n, DEGREE), -1, np.int64)
-    for i in range(0, n if pool else 0, 512):
-        near = small[i:i + 512] @ small.T
+    step = max(1, min(512, HELD // max(n, 1)))
+    for i in range(0, n if pool else 0, step):
+        near = small[i:i + step] @ small.T
         near[np.arange(len(near)), np.arange(i, i + len(near))] = -2
         chosen = np.argpartition(-near, pool - 1, axis=1)[:, :pool]
         gap = 1 - np.take_along_axis(near, chosen, axis=1)
@@ -69,9 +72,27 @@ def neighbour_lists(rows: np.ndarray) -> np.ndarray:
     return lists
 
 
-def _search(rows: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _lists(ids: np.ndarray, near: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours within the shard as row numbers, one list after the other, and where each list starts and the last one ends."""
+    near = near.combine_chunks()
+    owner = np.repeat(np.arange(len(ids)), near.value_lengths().to_numpy(zero_copy_only=False))
+    other = near.flatten().to_numpy()
+    place = np.minimum(np.searchsorted(ids, other), len(ids) - 1)
+    here = ids[place] == other
+    return place[here], np.concatenate([[0], np.cumsum(np.bincount(owner[here], minlength=len(ids)))])
+
+
+def _dot(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Similarity of pairs of rows, a bounded number at a time."""
+    step = max(1, HELD // left.shape[1])
+    return np.concatenate([np.zeros(0, left.dtype)] + [np.einsum("ij,ij->i", left[i[at:at + step]], right[j[at:at + step]]) for at in range(0, len(i), step)])
+
+
+def _search(rows: np.ndarray, lists: tuple[np.ndarray, np.ndarray], queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, row) pairs of similarity ``least`` or more: greedy from the medoid, then through everything in range."""
     n, small = len(rows), rows.astype(np.float32)
+    members, starts = lists
+    lengths = np.diff(starts)
     seen = np.zeros((len(queries), n), bool)
     opened = np.zeros((len(queries), n), bool)
     near = np.full((len(queries), n), -2, np.float32)
@@ -82,16 +103,19 @@ def _search(rows: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: flo
         fresh = ~seen[query, row]
         query, row = query[fresh], row[fresh]
         seen[query, row] = True
-        for i in range(0, len(query), 1 << 17):
-            q, r = query[i:i + (1 << 17)], row[i:i + (1 << 17)]
-            near[q, r] = np.einsum("ij,ij->i", small[queries[q]], small[r])
+        near[query, row] = _dot(small, queries[query], small, row)
 
     def widen(query: np.ndarray, row: np.ndarray) -> None:
         opened[query, row] = True
-        for i in range(0, len(query), 1 << 17):
-            follow = lists[row[i:i + (1 << 17)]]
-            at, column = np.nonzero(follow >= 0)
-            visit(query[i + at], follow[at, column])
+        # Lists may be long: a popular vector is a neighbour of many.
+        ends = np.cumsum(lengths[row])
+        first = 0
+        while first < len(row):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + HELD, side="right")))
+            size = lengths[row[first:last]]
+            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            visit(np.repeat(query[first:last], size), members[np.repeat(starts[row[first:last]], size) + within])
+            first = last
 
     visit(line, np.full(len(line), medoid))
     visit(line, queries)
@@ -104,31 +128,34 @@ def _search(rows: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: flo
             break
         widen(query, row)
     query, row = np.nonzero(near >= least - 1e-4)
-    exact = np.concatenate([np.einsum("ij,ij->i", rows[queries[query[i:i + (1 << 17)]]], rows[row[i:i + (1 << 17)]])
-                            for i in range(0, len(query), 1 << 17)] or [np.zeros(0)])
-    linked = (exact >= least) & (queries[query] != row)
+    linked = (_dot(rows, queries[query], rows, row) >= least) & (queries[query] != row)
     return query[linked], row[linked]
 
 
+def _apart(earlier: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether the two vectors of a pair share no earlier shard."""
+    new = np.ones(len(query), bool)
+    step = HELD // earlier.shape[1] ** 2
+    for i in range(0, len(query), step):
+        mine, other = earlier[query[i:i + step], :, None], earlier[row[i:i + step], None, :]
+        new[i:i + step] = ~((mine == other) & (mine >= 0)).any(axis=(1, 2))
+    return new
+
+
 def _shard_links(table: pa.Table, least: float) -> pa.Table:
     """Per vector of a shard, its links that no earlier shard counts, and the smallest id it is tied to here."""
     table = table.sort_by("id")
     ids, rows, copies = table["id"].to_numpy(), _matrix(table["vector"]), table["copies"].to_numpy()
     shard = table["shard"][0].as_py()
     earlier = np.stack([np.pad(np.array([s for s in own if s < shard], np.int64), (0, 16), constant_values=-1)[:16] for own in table["shards"].to_pylist()])
-    lists = table["near"].to_pylist()
-    width = max(1, max(map(len, lists)))
-    lists = np.array([own + [-1] * (width - len(own)) for own in lists], np.int64)
-    place = np.minimum(np.searchsorted(ids, lists), len(ids) - 1)
-    lists = np.where(ids[place] == lists, place, -1)
+    lists = _lists(ids, table["near"])
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    step = max(1, (1 << 24) // len(ids))
+    step = max(1, HELD // len(ids))
     for i in range(0, len(ids), step):
         queries = np.arange(i, min(i + step, len(ids)))
         query, row = _search(rows, lists, queries, least)
         query = queries[query]
-        mine, other = earlier[query], earlier[row]
-        new = ~((mine[:, :, None] == other[:, None, :]) & (mine[:, :, None] >= 0)).any(axis=(1, 2)) if shard else np.ones(len(query), bool)
+        new = _apart(earlier, query, row)
         links += np.bincount(query[new], copies[row[new]], len(ids)).astype(np.int64)
         before = None
         while before is None or (before != root).any():

@@ -6,9 +6,10 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerlens.llm import licences, runs, spectra, whitening
+from ledgerlens.llm import licences, runs, spectra, vectors, whitening
 
 WORDS = re.compile("[^\\x20\\x09-\\x0D]+")
 
@@ -131,3 +132,22 @@ def test_whitened_vectors_match_a_direct_decomposition(spark):
     assert np.abs([found[900 + i][0] for i in range(5)]) == pytest.approx(np.abs(np.arange(5) - 2) / 2 ** 0.5)
     assert found[900][1] is None or np.isnan(found[900][1])
     assert whitening.fit_whitening(vectors.where("false")) == {}
+
+
+def test_a_dense_shard_of_vectors_is_searched_in_bounded_memory():
+    import tracemalloc
+
+    rng = np.random.default_rng(8)
+    n = 1500
+    rows = rng.normal(size=16) + rng.normal(size=(n, 16)) * 0.02
+    ids = np.arange(n)
+    near = [sorted({(i - 1) % n, (i + 1) % n, 0}) if i else list(range(n)) for i in range(n)]
+    shard = pa.table({"id": ids, "vector": pa.array(list(rows)), "copies": np.ones(n, np.int64), "shard": np.full(n, 3),
+                      "shards": pa.array([[1, 3] if i % 2 else [2, 3] for i in range(n)]), "near": pa.array(near, pa.list_(pa.int64()))})
+    tracemalloc.start()
+    found = vectors._shard_links(shard, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Pairs of the same parity share an earlier shard, so only the others count here.
+    assert found["links"].to_pylist() == [n // 2] * n and set(found["root"].to_pylist()) == {0}
+    assert peak < 250 << 20
