@@ -320,3 +320,14 @@ def test_questions_of_one_wording_are_searched_once(spark, monkeypatch):
     assert got == {(1, 1): ("a", "SELECT 1"), (1, 2): ("b", "SELECT 2"), (2, 1): ("a", "SELECT 1"), (2, 2): ("b", "SELECT 2"),
                    (3, 1): ("b", "SELECT 2"), (3, 2): ("a", "SELECT 1")}
     assert searched == [2]
+
+
+def test_a_model_gets_a_bounded_number_of_prompts(spark):
+    prompts = spark.range(1000).coalesce(1).selectExpr("id AS question_id", "concat('made-up prompt ', id) AS prompt")
+
+    def count_prompts(batch):
+        return batch.map(lambda prompt: f"{prompt} {len(batch)}")
+
+    got = {r.question_id: r.sql.rsplit(" ", 1) for r in K.generate_sql(prompts, count_prompts).collect()}
+    assert {i: text for i, (text, _) in got.items()} == {i: f"made-up prompt {i}" for i in range(1000)}
+    assert max(int(size) for _, size in got.values()) <= 256
