@@ -239,7 +239,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     numbers. Rows that share an id do not repeat each other, and each is cut by its own text.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.hash(text).alias("mark"))
-    spans = repeated_spans(docs).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # The surroundings fill more disk than the texts, so they go before the texts are exchanged.
+    spans = saved(repeated_spans(docs).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated_spans")
+    release_shuffles(docs.sparkSession)
     rest = F.arrow_udf(_without, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")("text", "spans")
     return docs.join(spans, ["id", "mark"], "left").select(F.col("id").alias("doc_id"), rest.alias("rest")).select("doc_id", "rest.*")
 

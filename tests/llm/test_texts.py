@@ -170,6 +170,11 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_found_before_the_texts_are_exchanged(docs):
+    plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan
+
+
 def test_language_model_matches_a_plain_one(docs):
     found = katz.train(docs.where("doc_id % 3 != 0"))
     rows = {r.id: r for r in katz.score(docs.withColumnRenamed("doc_id", "id"), found).collect()}
