@@ -109,6 +109,11 @@ class Transducer(dict):
             self.pieces[piece] = packed
         return packed
 
+    def forget(self) -> None:
+        """Empty the cache, so that a worker holds the words of one task at most."""
+        self.clear()
+        self.pieces.clear()
+
     def merged(self, symbols: list[int]) -> list[int]:
         """Apply the merges to one window, earliest merge first, leftmost pair first."""
         rank = self.rank.get
@@ -218,6 +223,7 @@ def encode_documents(docs: DataFrame, spec: str, text: str = "text", decode: boo
                     yield pa.RecordBatch.from_arrays(
                         [*columns, pa.array(packed, pa.binary()), counts] + [pa.array(plain, pa.string())] * decode, names=[*kept, *new])
                     first, size, packed, plain = row + 1, 0, [], []
+        coder.forget()
 
     schema = docs.select(*kept).schema.add("token_ids", "binary").add("n_tokens", "long")
     return docs.select(*kept, F.col(text)).mapInArrow(run, schema.add("decoded", "string") if decode else schema)

@@ -54,6 +54,18 @@ def test_tokens_match_the_public_library(docs, empty):
     assert bpe.encode_documents(empty, bpe.read_tokenizer()).count() == 0
 
 
+def test_workers_keep_no_words_after_a_task(spark, docs):
+    tokenizer = bpe.read_tokenizer()
+    bpe.encode_documents(docs, tokenizer).collect()
+
+    def held(batches):
+        for _ in batches:
+            coder = bpe.transducer(tokenizer)
+            yield pa.RecordBatch.from_arrays([pa.array([len(coder) + len(coder.pieces)])], names=["held"])
+
+    assert {r.held for r in spark.range(8, numPartitions=4).mapInArrow(held, "held long").collect()} == {0}
+
+
 def test_byte_level_decoding_restores_the_text():
     spec = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
     tokenizer = Tokenizer.from_str(spec)
