@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from ledgerlens.functions import purchases
+from ledgerlens.operators.customers import top_customers_by_category
 from ledgerlens.plans import analytics
 from ledgerlens.plans import quality as quality_jobs
 from tests.helpers import norm_rows
@@ -108,3 +111,16 @@ def test_purchases_meet_joins_only_after_aggregation(spark, sf, name):
 
     visit(plan)
     assert not raw_joins, raw_joins
+
+
+def test_more_purchases_are_grouped_in_more_tasks(spark, monkeypatch):
+    bought = spark.range(4000).selectExpr("id AS purchase_id", "id % 97 AS customer_id", "id % 31 AS product_id", "CAST(id % 7 + 1 AS DECIMAL(12,2)) AS amount")
+    buyers = spark.range(97).selectExpr("id AS customer_id", "concat('buyer ', id % 50) AS name")
+    stock = spark.range(31).selectExpr("id AS product_id", "concat('category ', id % 3) AS category")
+    expected = top_customers_by_category(bought.union(bought), buyers, stock).collect()
+    monkeypatch.setattr(purchases, "ROWS_PER_TASK", 100)
+    found = top_customers_by_category(bought.union(bought), buyers, stock)
+    plan = _plan(found)
+    for key in (r"purchase_id#\d+L", r"customer_id#\d+L, product_id#\d+L", r"customer_id#\d+L"):
+        assert re.search(rf"hashpartitioning\({key}, 80\)", plan)
+    assert sorted(found.collect()) == sorted(expected)
