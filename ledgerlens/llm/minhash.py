@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
 from ledgerlens.llm.tables import saved
-from ledgerlens.llm.text_arrays import blocks, chained, mix, slice_hashes, words
+from ledgerlens.llm.text_arrays import blocks, chained, mix, runs, slice_hashes, utf8, words
 
 SHINGLE = 5
 BANDS, ROWS = 36, 7
@@ -95,8 +95,8 @@ def signatures(units: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 def _sketch(texts: pa.Array) -> pa.Array:
     same, bands, bits = [], [], []
-    runs = (run for first in range(0, len(texts), TOGETHER) for run in blocks(texts.slice(first, TOGETHER), BLOCK))
-    for first, last, data, offsets in runs:
+    together = (run for first in range(0, len(texts), TOGETHER) for run in blocks(texts.slice(first, TOGETHER), BLOCK))
+    for first, last, data, offsets in together:
         units, owner = shingles(data, offsets)
         total = np.zeros(last - first + 1, np.uint64)
         np.add.at(total, owner, mix(units + _STEP))
@@ -118,16 +118,21 @@ def _sketch(texts: pa.Array) -> pa.Array:
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Exact weighted Jaccard similarity of the shingles of each pair of texts."""
-    sides = []
-    for texts in (left, right):
-        parts = [(units, owner + first) for first, _, data, offsets in blocks(texts, BLOCK) for units, owner in [shingles(data, offsets)]]
-        sides.append([np.concatenate(p) for p in zip(*parts)] if parts else [np.zeros(0, np.uint64), np.zeros(0, np.int64)])
-    sizes = sum(np.bincount(owner, minlength=len(left)) for _, owner in sides)
-    keyed = np.sort(np.concatenate([mix(units + mix(owner.astype(np.uint64))) for units, owner in sides]))
-    # Units of a text are distinct, so a key that occurs twice is in both texts.
-    units, owner = sides[0]
+    alike = np.zeros(len(left))
+    # Both texts of a pair are held at once, so pairs are compared in runs of a bounded size.
+    for first, last in runs(utf8(left)[1] + utf8(right)[1], BLOCK):
+        alike[first:last] = _similarity(left.slice(first, last - first), right.slice(first, last - first))
+    return alike
+
+
+def _similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
+    (units, owner), (others, other_owner) = (shingles(*utf8(texts)) for texts in (left, right))
+    sizes = np.bincount(owner, minlength=len(left)) + np.bincount(other_owner, minlength=len(left))
     mine = mix(units + mix(owner.astype(np.uint64)))
-    shared = np.bincount(owner, np.searchsorted(keyed, mine, "right") - np.searchsorted(keyed, mine) > 1, len(left))
+    keyed = np.sort(np.concatenate([mine, mix(others + mix(other_owner.astype(np.uint64)))]))
+    # Units of a text are distinct, so a key that occurs twice is in both texts.
+    twice = keyed[1:][keyed[1:] == keyed[:-1]]
+    shared = np.bincount(owner[np.isin(mine, twice)], minlength=len(left))
     return shared / np.maximum(sizes - shared, 1)
 
 

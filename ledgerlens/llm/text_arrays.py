@@ -39,10 +39,16 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first, last, bytes, offsets) for runs of texts of up to ``size`` bytes; a longer text is its own run."""
     data, offsets = utf8(texts)
+    for first, last in runs(offsets, size):
+        yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+
+
+def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First and last of runs of items that span up to ``size``; a larger item is its own run."""
     first = 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
-        yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        yield first, last
         first = last
 
 

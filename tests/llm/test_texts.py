@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -151,6 +152,18 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 150 * 149 / 2 / 3
 
 
+def test_comparing_more_pairs_takes_no_more_memory():
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(150)) for i in range(2000)])
+    peaks = []
+    for pairs in (500, 500, 2000):
+        tracemalloc.start()
+        assert minhash.similarity(texts.slice(0, pairs), texts.slice(0, pairs)).tolist() == [1.0] * pairs
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    # The first call also fills a table that later ones share.
+    assert peaks[2] < 1.3 * peaks[1]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id a", "id + 1 b").union(spark.createDataFrame([(100, 99), (99, 99)], "a long, b long"))
     assert {r.id: r.root for r in components(links).collect()} == {i: 0 for i in range(61)} | {99: 99, 100: 99}
