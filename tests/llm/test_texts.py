@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm import bpe, decontamination, katz, language, minhash, repeats, secret_scan, sharding, suffixes, toxicity, vectors
 from ledgerlens.llm.components import components
+from ledgerlens.llm.tables import release_shuffles, saved
 from ledgerlens.llm.text_arrays import utf8
 
 WORDS = [a + b for a in "ba ce di fo gu lin mar nos pel qua".split() for b in "ra te si do lum ver nix tal".split()]
@@ -200,6 +202,22 @@ def test_repeats_are_found_before_the_texts_are_exchanged(docs):
     assert "MapInArrow" not in plan
 
 
+def test_released_exchanges_leave_no_files(spark, docs):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> int:
+        return sum(disk.getAllFiles().apply(i).getName().startswith("shuffle_") for i in range(disk.getAllFiles().size()))
+
+    release_shuffles(spark)
+    time.sleep(1)
+    before = files()
+    rows = docs.select(F.col("doc_id").alias("id"), F.hash("text").alias("mark"), "text")
+    saved(repeats.repeated_spans(rows).groupBy("id", "mark").count(), "spans")
+    release_shuffles(spark)
+    time.sleep(1)
+    assert files() <= before
+
+
 def test_language_model_matches_a_plain_one(docs):
     found = katz.train(docs.where("doc_id % 3 != 0"))
     rows = {r.id: r for r in katz.score(docs.withColumnRenamed("doc_id", "id"), found).collect()}
