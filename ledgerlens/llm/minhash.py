@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
@@ -28,8 +28,8 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 TOGETHER = 256
 #: Bytes of text hashed together; several arrays of eight bytes each go with every one.
 BLOCK = 1 << 19
-#: By how much the leaders of a bucket grow from one round of comparisons to the next.
-MORE_LEADERS = 4
+#: Members of a bucket that all members outside its main class are compared with directly.
+LEADERS = 4
 SKETCH = "struct<same:bigint,bands:array<bigint>,b0:bigint,b1:bigint,b2:bigint,b3:bigint>"
 _STEP, _COORDINATE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -146,14 +146,80 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", alike.alias("alike")).where(F.col("alike") >= least).select("a", "b")
 
 
+def _units(texts: pa.Array) -> pa.Array:
+    """The units of weight of each text."""
+    found, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last, data, offsets in blocks(texts, BLOCK):
+        units, owner = shingles(data, offsets)
+        found.append(units)
+        sizes.append(np.bincount(owner, minlength=last - first))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
+def _mixed(buckets: DataFrame, roots: DataFrame, more_than: int) -> DataFrame:
+    """``band``, ``id``, ``root`` and ``main`` (the largest class) for buckets of several classes and over ``more_than`` members."""
+    named = buckets.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    classes = named.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("classes"), F.sum("n").alias("n"))
+    mixed = saved(classes.where((F.col("classes") > 1) & (F.col("n") > more_than)).select("band", "main"), "minhash_mixed")
+    return named.join(mixed, "band")
+
+
+def _possible_links(mixed: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts of different classes around one main class that may be ``least`` alike; no such pair is missing.
+
+    Near copies share a core: the units that most texts around the main class hold. Two alike
+    texts share ``least / (1 + least)`` of their joint size. What their parts of the core cannot
+    supply must be rare units that both hold, so texts meet by their rarest units. Only texts
+    that the core alone could link meet by size instead.
+    """
+    near = saved(mixed.select("main", "id", "root").distinct(), "minhash_near")
+    texts = docs.join(near.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = texts.select("id", F.arrow_udf(_units, "array<bigint>")("text").alias("units"))
+    units = near.join(near.groupBy("main").agg(F.count("*").alias("around")), "main").join(texts, "id").select(
+        "main", "id", "root", "around", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    units = units.withColumn("holders", F.count("*").over(Window.partitionBy("main", "unit")))
+    of_text = Window.partitionBy("main", "id")
+    in_core = F.col("holders") * 2 > F.col("around")
+    units = units.withColumn("core", F.count_if(in_core).over(of_text)).withColumn("place", F.row_number().over(of_text.orderBy("holders", "unit")))
+    # Rare units from this one on; the first that two texts share has all the others behind it.
+    left = F.col("size") - F.col("core") - F.col("place") + 1
+    rare = ~in_core & (F.col("holders") > 1) & (left >= least * F.col("size") - F.col("core") - 1e-6)
+    units = saved(units.select("main", "id", "root", "size", "core", "unit", "place", left.alias("left"), rare.alias("rare"))
+                  .where("rare or place = 1"), "minhash_units")
+
+    def other(table: DataFrame, *keys: str) -> DataFrame:
+        return table.select(*keys, *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "size", "core", "left")))
+
+    share = least / (1 + least)
+    wanted = share * (F.col("size") + F.col("other_size")) - F.least("core", "other_core") - 1e-6
+    apart = F.col("root") != F.col("other_root")
+    by_unit = units.where("rare and root != main").join(other(units.where("rare"), "main", "unit"), ["main", "unit"]).where(
+        apart & (F.least("left", "other_left") >= wanted))
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) * 20)
+
+    one = units.where("place = 1")
+    longest = F.col("core") / share - F.col("size") + 1e-3
+    steps = F.sequence(step(least * F.col("size") - 1e-3), step(longest))
+    by_size = one.where((F.col("root") != F.col("main")) & (longest >= least * F.col("size") - 1e-3)).withColumn("step", F.explode(steps)).join(
+        other(one.withColumn("step", step(F.col("size"))), "main", "step"), ["main", "step"]).where(apart & (wanted <= 0))
+    return _ordered(by_unit.select("id", "other_id").union(by_size.select("id", "other_id")))
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id`` and ``class_id`` (the smallest id of its class) for every row of ``docs``.
 
     A class joins all texts linked by pairs of similarity ``least`` or more. Texts with
-    equal shingles are one text from the start. In each band bucket, members outside its main
-    class are compared with a few members of that class, then with more and more, and at last
-    with everyone in another class, unless their signature bits already rule a link out. So a large
-    group of near copies soon becomes one class, and no pair in different classes is left uncompared.
+    equal shingles are one text from the start. In each band bucket, all members are compared with
+    one, then those outside its main class with a few more, unless their signature bits already rule
+    a link out. That settles small buckets and makes a large group of near copies one class. The
+    members of other classes in larger buckets then meet everyone whose shingles allow a link.
     A null text counts as empty, and all texts without words form one class.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -167,28 +233,24 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text", doc
     links = saved(_verified(stars, docs, least), "minhash_links")
     roots = components(links)
 
-    leaders = 1
-    while True:
-        named = buckets.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        classes = named.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
-            F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("classes"), F.sum("n").alias("n"))
-        # A bucket is done once its members outside the main class have met all others.
-        mixed = saved(classes.where((F.col("classes") > 1) & (F.col("n") > leaders)).select("band", "main"), "minhash_mixed")
-        if mixed.isEmpty():
-            break
-        leaders *= MORE_LEADERS
-        rest = named.join(mixed, "band").join(groups.select("id", "b0", "b1", "b2", "b3"), "id")
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.col("root") != F.col("main"), "id"))
-        leading = rest.withColumn("place", place).where(F.col("place") <= leaders)
-        leading = leading.select("band", *(F.col(c).alias(f"other_{c}") for c in rest.columns if c not in ("band", "main")))
-        differing = sum((F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"other_b{i}"))) for i in range(4)), F.lit(0))
-        # Bits of unlike coordinates agree half the time; the margin is four standard deviations.
-        likely = differing <= COORDINATES * ((1 - least) / 2 + 4 * np.sqrt((1 - least) / 2 / COORDINATES))
-        pairs = rest.where("root != main").join(leading, "band").where((F.col("root") != F.col("other_root")) & likely)
-        more = saved(_verified(pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct(), docs, least), "minhash_links")
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = components(links)
+    def met(links: DataFrame, roots: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        more = saved(_verified(pairs, docs, least), "minhash_links")
+        if more.isEmpty():
+            return links, roots
+        links = links.union(more)
+        return links, components(links)
+
+    rest = _mixed(buckets, roots, 1).join(groups.select("id", "b0", "b1", "b2", "b3"), "id")
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.col("root") != F.col("main"), "id"))
+    leading = rest.withColumn("place", place).where(F.col("place") <= LEADERS)
+    leading = leading.select("band", *(F.col(c).alias(f"other_{c}") for c in rest.columns if c not in ("band", "main")))
+    differing = sum((F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"other_b{i}"))) for i in range(4)), F.lit(0))
+    # Bits of unlike coordinates agree half the time; the margin is four standard deviations.
+    likely = differing <= COORDINATES * ((1 - least) / 2 + 4 * np.sqrt((1 - least) / 2 / COORDINATES))
+    pairs = rest.where("root != main").join(leading, "band").where((F.col("root") != F.col("other_root")) & likely)
+    links, roots = met(links, roots, _ordered(pairs))
+    # In a larger bucket, members outside the main class have not met all others yet.
+    links, roots = met(links, roots, _possible_links(_mixed(buckets, roots, LEADERS), docs, least))
     classes = groups.select("same", "id").join(roots, "id", "left").select("same", F.coalesce("root", "id").alias("class_id"))
     return sketched.select(F.col("id").alias("doc_id"), "same").join(classes, "same").select("doc_id", "class_id")
 

@@ -154,6 +154,32 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 150 * 149 / 2 / 3
 
 
+def test_outsiders_of_a_large_group_do_not_meet_all_of_it(spark, monkeypatch):
+    """Half of the texts are made up to be too far from the rest for a link, a few only alike to one another."""
+    rng = np.random.default_rng(9)
+    texts = []
+    for i in range(240):
+        words = prose(61, 150).split()
+        edits = rng.choice(150, 1 + i % 2 * (6 + i % 5), replace=False)
+        for at in edits:
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+        if i % 40 == 1:
+            words[(edits[0] + 75) % 150] = "again"
+            texts.append(" ".join(words))
+    compared = []
+    verified = minhash._verified
+
+    def counted(pairs, docs, least):
+        compared.append(pairs.count())
+        return verified(pairs, docs, least)
+
+    monkeypatch.setattr(minhash, "_verified", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in minhash.near_duplicates(docs).collect()} == plain_classes(texts)
+    assert sum(compared) < 6 * len(texts)
+
+
 def test_comparing_more_pairs_takes_no_more_memory():
     texts = pa.array([" ".join(f"w{i}x{j}" for j in range(150)) for i in range(2000)])
     peaks = []
